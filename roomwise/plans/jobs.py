@@ -116,3 +116,30 @@ check_daily_hours = _over_tables(checks.check_daily_hours)
 check_weekly_quota = _over_tables(checks.check_weekly_quota)
 check_slot_conflict = _over_tables(checks.check_slot_conflict)
 booking_rule_audit = _over_tables(checks.booking_rule_audit)
+
+
+# Booking admission.
+def admit_bookings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Decide every booking request in request_id order and publish the new snapshot.
+
+    Writes booking and booking_member with the accepted rows appended, the decisions
+    and the rejects together under ``target`` (a new run folder by default) and
+    returns the decisions read back.
+    """
+    from roomwise.plans.admission import admit
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    t = load_tables(spark, source)
+    result = admit(t)
+    out = publish_snapshot(
+        spark,
+        {
+            "booking": t.booking.unionByName(result.bookings),
+            "booking_member": t.booking_member.unionByName(result.members),
+            "decisions": result.decisions,
+            "rejects": result.rejects,
+        },
+        target or new_run_dir(spark, "admit_bookings"),
+    )
+    return out["decisions"]
