@@ -12,16 +12,16 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomwise.operators import analytics, checks, cleansing, listings, reports
+from roomwise.operators import analytics, checks, cleansing, listings, maintenance, reports
 from roomwise.session import configure
-from roomwise.sources import load_tables
+from roomwise.sources import load_tables as read_tables
 
 
 def _over_tables(op):
     @functools.wraps(op)
     def job(spark: SparkSession, source: str, **params) -> DataFrame:
         configure(spark)
-        return op(load_tables(spark, source), **params)
+        return op(read_tables(spark, source), **params)
 
     return job
 
@@ -71,7 +71,7 @@ bookings_of = _over_tables(listings.bookings_of)
 
 def resolve_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Resolve every typed member token of booking_request to a profile."""
-    t = load_tables(spark, source)
+    t = read_tables(spark, source)
     return listings.resolve_profiles(t, listings.request_tokens(t))
 
 
@@ -80,7 +80,7 @@ def availability(spark: SparkSession, source: str) -> DataFrame:
     from roomwise.sources import new_run_dir, publish_snapshot
 
     configure(spark)
-    t = load_tables(spark, source)
+    t = read_tables(spark, source)
     grid, rejects = listings.availability(t, t.booking_request)
     out = publish_snapshot(
         spark, {"availability": grid, "rejects": rejects}, new_run_dir(spark, "availability")
@@ -91,13 +91,13 @@ def availability(spark: SparkSession, source: str) -> DataFrame:
 # Cleansing.
 def clean_person_ids(spark: SparkSession, source: str) -> DataFrame:
     """Normalize every typed ID of the attendance sheets' present lists."""
-    t = load_tables(spark, source)
+    t = read_tables(spark, source)
     return cleansing.clean_person_ids(cleansing.present_tokens(t))
 
 
 def clean_id_lists(spark: SparkSession, source: str) -> DataFrame:
     """Parse the typed member list of every booking request."""
-    return cleansing.clean_id_lists(load_tables(spark, source).booking_request)
+    return cleansing.clean_id_lists(read_tables(spark, source).booking_request)
 
 
 validate_participants = _over_tables(cleansing.validate_participants)
@@ -130,7 +130,7 @@ def admit_bookings(spark: SparkSession, source: str, target: str | None = None)
     from roomwise.sources import new_run_dir, publish_snapshot
 
     configure(spark)
-    t = load_tables(spark, source)
+    t = read_tables(spark, source)
     result = admit(t)
     out = publish_snapshot(
         spark,
@@ -143,3 +143,223 @@ def admit_bookings(spark: SparkSession, source: str, target: str | None = None)
         target or new_run_dir(spark, "admit_bookings"),
     )
     return out["decisions"]
+
+
+# Attendance, status changes and sanctions.
+def _publish_updates(spark: SparkSession, job: str, result, target: str | None) -> DataFrame:
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    out = publish_snapshot(
+        spark,
+        {
+            "result": result.result,
+            "booking": result.booking,
+            "booking_member": result.booking_member,
+            "sanction": result.sanction,
+            "rejects": result.rejects,
+        },
+        target or new_run_dir(spark, job),
+    )
+    return out["result"]
+
+
+def record_attendance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the attendance sheets of booking_update; publish flags, statuses, sanctions."""
+    from roomwise.plans import updates
+
+    configure(spark)
+    result = updates.record_attendance(read_tables(spark, source))
+    return _publish_updates(spark, "record_attendance", result, target)
+
+
+def derive_sanctions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Sanctions for absentees of valid attendance sheets; publishes the sanction table."""
+    from roomwise.plans import updates
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    t = read_tables(spark, source)
+    added = updates.derive_sanctions(t)
+    out = publish_snapshot(
+        spark,
+        {"new_sanctions": added, "sanction": t.sanction.unionByName(added)},
+        target or new_run_dir(spark, "derive_sanctions"),
+    )
+    return out["new_sanctions"]
+
+
+def change_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the status changes of booking_update in seq order; publish the new tables."""
+    from roomwise.plans import updates
+
+    configure(spark)
+    result = updates.change_status(read_tables(spark, source))
+    return _publish_updates(spark, "change_status", result, target)
+
+
+def apply_booking_updates(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Apply every booking_update row in seq order per booking; publish the new tables."""
+    from roomwise.plans import updates
+
+    configure(spark)
+    result = updates.apply_booking_updates(read_tables(spark, source))
+    return _publish_updates(spark, "apply_booking_updates", result, target)
+
+
+# Table maintenance: each job takes a batch DataFrame, publishes the new table and
+# the decisions together, and returns the decisions read back.
+def _maintain(op, table: str):
+    @functools.wraps(op)
+    def job(spark: SparkSession, source: str, batch: DataFrame, target: str | None = None):
+        from roomwise.sources import new_run_dir, publish_snapshot
+
+        configure(spark)
+        decisions, new = op(read_tables(spark, source), batch)
+        out = publish_snapshot(
+            spark, {"decisions": decisions, table: new}, target or new_run_dir(spark, op.__name__)
+        )
+        return out["decisions"]
+
+    return job
+
+
+
+
+insert_slots = _maintain(maintenance.insert_slots, "slot")
+update_slots = _maintain(maintenance.update_slots, "slot")
+delete_slots = _maintain(maintenance.delete_slots, "slot")
+insert_rooms = _maintain(maintenance.insert_rooms, "room")
+update_rooms = _maintain(maintenance.update_rooms, "room")
+delete_rooms = _maintain(maintenance.delete_rooms, "room")
+insert_participants = _maintain(maintenance.insert_participants, "participant")
+update_participants = _maintain(maintenance.update_participants, "participant")
+delete_participants = _maintain(maintenance.delete_participants, "participant")
+insert_sanctions = _maintain(maintenance.insert_sanctions, "sanction")
+update_sanctions = _maintain(maintenance.update_sanctions, "sanction")
+delete_sanctions = _maintain(maintenance.delete_sanctions, "sanction")
+
+
+def purge_people(
+    spark: SparkSession,
+    source: str,
+    people: DataFrame,
+    days: DataFrame | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Erase people; publish booking, booking_member and sanction together; return counts."""
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    counts, new = maintenance.purge_people(read_tables(spark, source), people, days)
+    out = publish_snapshot(
+        spark,
+        {
+            "counts": counts,
+            "booking": new.booking,
+            "booking_member": new.booking_member,
+            "sanction": new.sanction,
+        },
+        target or new_run_dir(spark, "purge_people"),
+    )
+    return out["counts"]
+
+
+# Sources, integrity and schema upkeep.
+def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", target: str | None = None):
+    """Typed load of the twelve tables into one snapshot; returns rows per table.
+
+    A table whose columns or types differ from the declaration fails the job before
+    anything is written; the snapshot's manifest is written last.
+    """
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    t = read_tables(spark, source, fmt)
+    frames = dict(t.items())
+    missing = [n for n in ("booking_request", "booking_update") if n not in frames]
+    if missing:
+        raise FileNotFoundError(f"missing tables: {missing}")
+    target = target or new_run_dir(spark, "load_tables")
+    publish_snapshot(spark, frames, target)
+    return spark.read.json(f"{target}/_manifest", schema="table_name STRING, rows BIGINT")
+
+
+def check_constraints(spark: SparkSession, source: str) -> DataFrame:
+    """Every key, reference, not-null, check, enum and length violation of the model."""
+    from roomwise.operators.quality import check_constraints as check
+
+    configure(spark)
+    return check(read_tables(spark, source))
+
+
+def load_missing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load booking_member into an empty membership table, skipping keys already present."""
+    from roomwise.model import schema_of
+    from roomwise.sources import bulk, new_run_dir
+
+    configure(spark)
+    t = read_tables(spark, source)
+    path = target or new_run_dir(spark, "load_missing")
+    spark.createDataFrame([], schema_of("booking_member")).write.parquet(path)
+    current = spark.read.parquet(path)
+    add = bulk.load_missing(current, t.booking_member, ["person_id", "booking_id"])
+    add.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_rows(
+    spark: SparkSession, source: str, now=None, target: str | None = None
+) -> DataFrame:
+    """Write booking_member and booking with defaults filled; return the members."""
+    import datetime as dt
+
+    from roomwise.sources import bulk, new_run_dir, publish_snapshot
+
+    configure(spark)
+    t = read_tables(spark, source)
+    now = now or dt.datetime.now().replace(microsecond=0)
+    out = publish_snapshot(
+        spark,
+        {
+            "booking_member": bulk.fill_member_defaults(t.booking_member, now),
+            "booking": bulk.fill_booking_defaults(t.booking),
+        },
+        target or new_run_dir(spark, "append_rows"),
+    )
+    return out["booking_member"]
+
+
+def migrate_person_keys(spark: SparkSession, source: str, target: str | None = None):
+    """Rewrite person keys to digits in four tables; publish them with the collision report."""
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    report, new = cleansing.migrate_person_keys(read_tables(spark, source))
+    out = publish_snapshot(
+        spark,
+        {
+            "report": report,
+            "participant": new.participant,
+            "enrollment": new.enrollment,
+            "booking_member": new.booking_member,
+            "sanction": new.sanction,
+        },
+        target or new_run_dir(spark, "migrate_person_keys"),
+    )
+    return out["report"]
+
+
+def evolve_participants(
+    spark: SparkSession, source: str, admin_ids=(), target: str | None = None
+) -> DataFrame:
+    """Bring participant rows to the current schema and publish the evolved table."""
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    evolved = cleansing.evolve_participants(read_tables(spark, source), admin_ids)
+    out = publish_snapshot(
+        spark, {"participant": evolved}, target or new_run_dir(spark, "evolve_participants")
+    )
+    return out["participant"]
