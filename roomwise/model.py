@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -79,28 +80,34 @@ class Policy:
     daily_scope: str = "room"
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The stored model plus the two input feeds, as DataFrames."""
-
-    faculty: DataFrame
-    program: DataFrame
-    building: DataFrame
-    room: DataFrame
-    slot: DataFrame
-    participant: DataFrame
-    enrollment: DataFrame
-    booking: DataFrame
-    booking_member: DataFrame
-    sanction: DataFrame
-    booking_request: DataFrame | None = None
-    booking_update: DataFrame | None = None
+    """The stored model plus the two input feeds, as DataFrames.
+
+    Frames are given directly or read on first use through ``loader(name)``, so a
+    job only scans the tables it touches.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames = dict(frames)
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in TABLE_NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                return None
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def with_(self, **frames: DataFrame) -> "Tables":
-        return replace(self, **frames)
+        return Tables(self._loader, **{**self._frames, **frames})
 
     def items(self):
-        for f in fields(self):
-            df = getattr(self, f.name)
+        for name in TABLE_NAMES:
+            df = getattr(self, name)
             if df is not None:
-                yield f.name, df
+                yield name, df

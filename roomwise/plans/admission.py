@@ -291,7 +291,7 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
 
     final = judge(state, final=True).select("request_id", F.col("reason").alias("stateful_reason"))
     accepted = state.filter(F.col("state") == "A").select("request_id")
-    ids = _rank(spark, accepted, t.booking)
+    ids = rank_accepted(spark, accepted, t.booking)
     decided = (
         judged.select("request_id", "stateless_reason")
         .join(state, "request_id", "left")
@@ -310,6 +310,19 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
             F.when(F.col("state") == "A", F.col("booking_id")).alias("booking_id"),
         )
     )
+    bookings, new_members = accepted_rows(decisions, cand)
+    rejects = decisions.filter(F.col("decision") != "accepted").select(
+        "request_id", F.col("decision").alias("reason")
+    )
+    return Admission(decisions, bookings, new_members, rejects, rounds, trace)
+
+
+def accepted_rows(decisions: DataFrame, cand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """booking and booking_member rows of accepted requests.
+
+    ``cand`` carries request_id, received_at, room, building (stored names), day,
+    slot_id, status (normalized) and members.
+    """
     won = decisions.filter(F.col("decision") == "accepted").join(cand, "request_id")
     bookings = won.select("booking_id", "room", "building", "day", "slot_id", "status")
     new_members = won.select(
@@ -318,13 +331,24 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
         F.col("received_at").alias("requested_at"),
         F.lit(False).alias("attended"),
     )
-    rejects = decisions.filter(F.col("decision") != "accepted").select(
-        "request_id", F.col("decision").alias("reason")
+    return bookings, new_members
+
+
+def candidate_details(t: Tables) -> DataFrame:
+    """Request details needed to write accepted bookings (see :func:`accepted_rows`)."""
+    return parsed_requests(t, extra=["received_at"]).select(
+        "request_id",
+        "received_at",
+        F.col("stored_room").alias("room"),
+        F.col("stored_building").alias("building"),
+        "day",
+        "slot_id",
+        "status",
+        "members",
     )
-    return Admission(decisions, bookings, new_members, rejects, rounds, trace)
 
 
-def _rank(spark: SparkSession, accepted: DataFrame, booking: DataFrame) -> DataFrame:
+def rank_accepted(spark: SparkSession, accepted: DataFrame, booking: DataFrame) -> DataFrame:
     """booking_id = max stored booking_id + rank of request_id among accepted requests.
 
     Ranks come from range-partition offsets: partition sizes are counted (one row

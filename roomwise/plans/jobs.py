@@ -274,13 +274,10 @@ def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", target:
     anything is written; the snapshot's manifest is written last.
     """
     from roomwise.sources import new_run_dir, publish_snapshot
+    from roomwise.sources.tables import load_all
 
     configure(spark)
-    t = read_tables(spark, source, fmt)
-    frames = dict(t.items())
-    missing = [n for n in ("booking_request", "booking_update") if n not in frames]
-    if missing:
-        raise FileNotFoundError(f"missing tables: {missing}")
+    frames = load_all(spark, source, fmt)
     target = target or new_run_dir(spark, "load_tables")
     publish_snapshot(spark, frames, target)
     return spark.read.json(f"{target}/_manifest", schema="table_name STRING, rows BIGINT")
@@ -363,3 +360,18 @@ def evolve_participants(
         spark, {"participant": evolved}, target or new_run_dir(spark, "evolve_participants")
     )
     return out["participant"]
+
+
+# Streaming versions.
+def admit_bookings_stream(spark: SparkSession, source: str, state_dir: str | None = None):
+    """Admit booking_request read as a stream; returns the final decisions."""
+    from roomwise.streaming import admit_bookings_stream as stream
+
+    return stream(spark, source, state_dir)
+
+
+def booking_updates_stream(spark: SparkSession, source: str, state_dir: str | None = None):
+    """Apply booking_update read as a stream; returns the final per-booking result."""
+    from roomwise.streaming import booking_updates_stream as stream
+
+    return stream(spark, source, state_dir)

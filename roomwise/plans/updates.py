@@ -151,24 +151,24 @@ def new_sanctions_from(t: Tables, absences: DataFrame, policy: Policy = Policy()
 
 
 def _absentees(t: Tables, sheets: DataFrame) -> DataFrame:
-    """Members of each sheet's booking not listed as present: person_id, day."""
+    """Members of each sheet's booking not listed as present: person_id, day, booking_id."""
     m = members(t).select("booking_id", "person_id")
     listed = sheets.select("seq", "booking_id", F.explode("present").alias("person_id"))
     return (
         sheets.select("seq", "booking_id", "day")
         .join(m, "booking_id")
         .join(listed, ["seq", "booking_id", "person_id"], "left_anti")
-        .select("person_id", "day")
+        .select("person_id", "day", "booking_id")
     )
 
 
 def _no_show_moves(t: Tables, applied: DataFrame) -> DataFrame:
-    """All members of bookings moved into no_show by a status change: person_id, day."""
+    """Members of bookings moved into no_show by a status change: person_id, day, booking_id."""
     moves = applied.filter(
         (F.col("kind") == "status") & (F.col("result") == "no_show") & (F.col("prev") != "no_show")
     ).select("booking_id", "day")
     return moves.join(members(t).select("booking_id", "person_id"), "booking_id").select(
-        "person_id", "day"
+        "person_id", "day", "booking_id"
     )
 
 
@@ -248,8 +248,22 @@ def _all_rejects(judged: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def apply_booking_updates(t: Tables, policy: Policy = Policy()) -> UpdateResult:
-    """Apply attendance sheets and status changes together, per booking in seq order."""
+@dataclass
+class UpdateParts:
+    """Per-booking effects of a batch of updates, before sanctions are deduplicated.
+
+    final: booking_id, status; last_sheet: booking_id, present_ (the latest valid
+    sheet's IDs); absences: person_id, day, booking_id (sanction candidates); rejects.
+    """
+
+    final: DataFrame
+    last_sheet: DataFrame
+    absences: DataFrame
+    rejects: DataFrame
+
+
+def update_parts(t: Tables) -> UpdateParts:
+    """Effects of every booking_update row, applied per booking in seq order."""
     j = judged_updates(t, None)
     applied = settle(j)
     final = applied.groupBy("booking_id").agg(F.max_by("result", "seq").alias("status"))
@@ -258,10 +272,15 @@ def apply_booking_updates(t: Tables, policy: Policy = Policy()) -> UpdateResult:
     absences = _absentees(t, sheets.filter(F.col("sanction_absent"))).unionByName(
         _no_show_moves(t, applied)
     )
-    added = new_sanctions_from(t, absences, policy)
-    status = final.select("booking_id", F.col("status").alias("new_status_"))
-    booking, bm, sanction = _publish_tables(t, status, last_sheet, added)
-    touched = final.select("booking_id")
+    return UpdateParts(final, last_sheet, absences, _all_rejects(j, applied))
+
+
+def combine_parts(t: Tables, parts: UpdateParts, policy: Policy = Policy()) -> UpdateResult:
+    """New tables and the per-booking result from the effects of all updates."""
+    added = new_sanctions_from(t, parts.absences, policy)
+    status = parts.final.select("booking_id", F.col("status").alias("new_status_"))
+    booking, bm, sanction = _publish_tables(t, status, parts.last_sheet, added)
+    touched = parts.final.select("booking_id")
     flags = (
         bm.join(touched, "booking_id", "left_semi")
         .dropDuplicates(["booking_id", "person_id"])
@@ -276,7 +295,7 @@ def apply_booking_updates(t: Tables, policy: Policy = Policy()) -> UpdateResult:
         .agg(F.count("*").alias("new_sanctions"))
     )
     result = (
-        final.join(flags, "booking_id", "left")
+        parts.final.join(flags, "booking_id", "left")
         .join(per_booking_new, "booking_id", "left")
         .select(
             "booking_id",
@@ -285,8 +304,12 @@ def apply_booking_updates(t: Tables, policy: Policy = Policy()) -> UpdateResult:
             F.coalesce("new_sanctions", F.lit(0)).cast("int").alias("new_sanctions"),
         )
     )
-    rejects = _all_rejects(j, applied)
-    return UpdateResult(result, booking, bm, sanction, added, rejects)
+    return UpdateResult(result, booking, bm, sanction, added, parts.rejects)
+
+
+def apply_booking_updates(t: Tables, policy: Policy = Policy()) -> UpdateResult:
+    """Apply attendance sheets and status changes together, per booking in seq order."""
+    return combine_parts(t, update_parts(t), policy)
 
 
 # Reference SQL (DuckDB) for the sheet and status-change jobs.

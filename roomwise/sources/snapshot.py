@@ -55,19 +55,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def publish_snapshot(
-    spark: SparkSession, frames: dict[str, DataFrame], target: str
+    spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False
 ) -> dict[str, DataFrame]:
-    """Write every frame under ``target/<name>``, then the manifest; return the frames read back."""
+    """Write every frame under ``target/<name>``, then the manifest; return the frames read back.
+
+    ``overwrite`` lets a retried streaming batch rewrite its own version folder.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
     counts = []
     out = {}
     for name, df in frames.items():
         path = os.path.join(target, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode(mode).parquet(path)
         back = spark.read.parquet(path)
         out[name] = back
         counts.append((name, back.count()))
     spark.createDataFrame(counts, "table_name STRING, rows BIGINT").coalesce(1).write.mode(
-        "errorifexists"
+        mode
     ).json(os.path.join(target, MANIFEST))
     return out
 

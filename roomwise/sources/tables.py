@@ -87,19 +87,23 @@ def load_tables(
     fmt: str = "parquet",
     names: tuple[str, ...] = TABLE_NAMES,
 ) -> Tables:
-    """Load the model (and the input feeds when present) as a :class:`Tables` bundle."""
-    frames = {}
-    for name in names:
-        try:
-            frames[name] = read_table(spark, source, name, fmt)
-        except SchemaMismatch:
-            raise
-        except Exception:
-            if name in ("booking_request", "booking_update"):
-                frames[name] = None
-                continue
-            raise
-    return Tables(**frames)
+    """The model (and input feeds) under ``source`` as a :class:`Tables` bundle.
+
+    Each table is read with its declared schema the first time a job uses it.
+    """
+    allowed = set(names)
+
+    def loader(name: str) -> DataFrame | None:
+        if name not in allowed:
+            return None
+        return read_table(spark, source, name, fmt)
+
+    return Tables(loader)
+
+
+def load_all(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every table read and schema-checked now; fails before returning on any mismatch."""
+    return {name: read_table(spark, source, name, fmt) for name in TABLE_NAMES}
 
 
 def declared_ddl(name: str) -> str:
