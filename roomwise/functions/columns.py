@@ -48,16 +48,22 @@ def clean_id_list(text: Column | str) -> tuple[Column, Column]:
     Returns ``(members, reason)``: members are the cleaned IDs in list order with
     repeats kept when every non-blank token is valid and at least one remains;
     otherwise members is null and reason is ``invalid_member`` or ``empty_list``.
+
+    Written with whole-string regular expressions so it compiles to generated code:
+    deleting all white space leaves the same digits as trimming each token, and a
+    blank token becomes empty. A token is invalid when it has no digit at all or
+    when its digits are not 7 or 8 long.
     """
-    tokens = F.filter(
-        F.transform(F.split(_col(text), ","), lambda t: trim_ws(t)), lambda t: t != ""
-    )
-    cleaned = F.transform(tokens, lambda t: F.regexp_replace(t, "[^0-9]", ""))
-    all_valid = F.forall(cleaned, lambda t: F.length(t).between(7, 8))
+    text = _col(text)
+    packed = F.regexp_replace(text, r"\s", "")
+    junk = packed.rlike(r"(^|,)[^0-9,]+(,|$)")
+    digits = F.regexp_replace(packed, "[^0-9,]", "")
+    wrong_length = digits.rlike(r"(^|,)([0-9]{1,6}|[0-9]{9,})(,|$)")
+    cleaned = F.array_remove(F.split(digits, ","), "")
     reason = (
-        F.when(_col(text).isNull(), F.lit("empty_list"))
-        .when(~all_valid, F.lit("invalid_member"))
-        .when(F.size(cleaned) == 0, F.lit("empty_list"))
+        F.when(text.isNull(), F.lit("empty_list"))
+        .when(junk | wrong_length, F.lit("invalid_member"))
+        .when(~digits.rlike("[0-9]"), F.lit("empty_list"))
     )
     members = F.when(reason.isNull(), cleaned)
     return members, reason

@@ -83,13 +83,16 @@ def bookings_of(
     )
 
 
-def page_bookings(t: Tables, offset: int = 0, limit: int | None = None) -> DataFrame:
-    """One page of :func:`list_bookings`: rows offset+1 .. offset+limit."""
+def page_bookings(
+    t: Tables, offset: int = 0, limit: int | None = None, rows: DataFrame | None = None
+) -> DataFrame:
+    """One page of an ordered booking listing (:func:`list_bookings` by default, or the
+    ordered ``rows`` of :func:`bookings_of`): rows offset+1 .. offset+limit."""
     if offset < 0:
         raise ValueError("offset must be >= 0")
     if limit is not None and not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
-    rows = list_bookings(t)
+    rows = list_bookings(t) if rows is None else rows
     if offset:
         rows = rows.offset(offset)
     if limit is not None:
@@ -301,7 +304,16 @@ def resolve_profiles(t: Tables, raw_ids: DataFrame) -> DataFrame:
 
 def request_tokens(t: Tables) -> DataFrame:
     """Every trimmed, non-blank token typed in booking_request.members_text, as raw_id."""
-    return t.booking_request.select(F.explode(typed_tokens(F.col("members_text"))).alias("raw_id"))
+    return explode_tokens(t.booking_request, "members_text")
+
+
+def explode_tokens(df: DataFrame, column: str) -> DataFrame:
+    """One row (raw_id) per comma-separated token of ``column``, trimmed, blanks dropped."""
+    return (
+        df.select(F.explode(F.split(column, ",")).alias("_tok"))
+        .select(trim_ws("_tok").alias("raw_id"))
+        .filter(F.col("raw_id") != "")
+    )
 
 
 RESOLVE_PROFILES_SQL = r"""

@@ -392,3 +392,31 @@ SELECT dayname(day) AS weekday, slot_id, count(*)::BIGINT AS bookings FROM booki
 WHERE coalesce(status, 'active') IN ('active', 'completed', 'no_show')
 GROUP BY 1, 2 ORDER BY bookings DESC, weekday, slot_id
 """
+
+
+def room_slot_heatmap(t: Tables, date_from=None, date_to=None) -> DataFrame:
+    """Occupying bookings per (building, room, weekday, slot) and each cell's share of
+    the room's occupying bookings, for capacity planning."""
+    cells = (
+        bookings_in(t, date_from, date_to, True)
+        .groupBy("building", "room", F.date_format("day", "EEEE").alias("weekday"), "slot_id")
+        .agg(F.count("*").alias("bookings"))
+    )
+    # The window runs over aggregated cells: at most 7 weekdays x slots per room.
+    room_total = F.sum("bookings").over(Window.partitionBy("building", "room"))
+    return cells.select(
+        "building", "room", "weekday", "slot_id", "bookings",
+        half_up(F.col("bookings"), room_total).alias("pct_of_room"),
+    ).orderBy("building", "room", F.desc("bookings"), "weekday", "slot_id")
+
+
+ROOM_SLOT_HEATMAP_SQL = """
+WITH c AS (
+  SELECT building, room, dayname(day) AS weekday, slot_id, count(*)::BIGINT AS bookings
+  FROM booking WHERE coalesce(status, 'active') IN ('active', 'completed', 'no_show')
+  GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, sum(bookings) OVER (PARTITION BY building, room) AS n FROM c)
+SELECT building, room, weekday, slot_id, bookings,
+       ((20000 * bookings + n) // (2 * n)) / 100.0 AS pct_of_room
+FROM r ORDER BY building, room, bookings DESC, weekday, slot_id
+"""

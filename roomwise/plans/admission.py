@@ -19,8 +19,9 @@ repeated distributed passes instead of one sequential scan:
 
 The earliest undecided request always sees equal bounds, so each pass decides at
 least one request; in practice almost all are decided in the first few. The usage
-sums are window functions partitioned by slot, by (person, day, room) and by
-(person, week), so the work spreads over those keys. Once the accepted set is
+sums are prefix sums per slot, per (person, day, room) and per (person, week),
+computed in request-id chunks so that even a key holding a large share of all
+requests is spread over many tasks. Once the accepted set is
 final, every rejected request gets its first failing rule from the exact usage.
 """
 
@@ -41,7 +42,7 @@ from roomwise.operators.checks import (
     parsed_requests,
     weekly_usage,
 )
-from roomwise.sources.snapshot import ensure_checkpoint_dir
+from roomwise.sources.snapshot import materialize
 
 SLOT_KEY = ["room", "building", "day", "slot_id"]
 
@@ -79,9 +80,8 @@ class Admission:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize and cut lineage with a reliable checkpoint in the shared folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize once into the shared checkpoint folder and cut the lineage."""
+    return materialize(df, "admission")
 
 
 def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
@@ -108,10 +108,36 @@ def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
     return r.withColumn("stateless_reason", reason)
 
 
-def _prefix(order: str = "request_id"):
-    return lambda *keys: Window.partitionBy(*keys).orderBy(order).rowsBetween(
+def prefix_sums(
+    df: DataFrame, keys: list[str], values: dict[str, F.Column], span: int
+) -> DataFrame:
+    """Add, for each named value, its sum over the earlier rows (request_id order) that
+    share ``keys``.
+
+    Computed in two levels so that one very hot key is not a single task: running sums
+    inside chunks of ``span`` consecutive request ids (windows per key and chunk),
+    plus the total of all earlier chunks of the key (a window over one row per key
+    and chunk). Exact for any key distribution.
+    """
+    chunk = F.floor(F.col("request_id") / F.lit(span)).alias("_chunk")
+    d = df.select("*", chunk, *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("request_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    d = d.select(
+        "*", *[F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)).alias(f"_in_{n}") for n in values]
+    )
+    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *keys,
+        "_chunk",
+        *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
+    )
+    d = d.join(totals, [*keys, "_chunk"])
+    out = d.select("*", *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
+    helpers = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "b")]
+    return out.drop(*helpers)
 
 
 def _daily_key(policy: Policy) -> list[str]:
@@ -132,8 +158,16 @@ def _base_daily(t: Tables, policy: Policy) -> DataFrame:
     return used
 
 
-def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -> Admission:
-    """Decide every distinct booking request of ``t.booking_request`` in request_id order."""
+def admit(
+    t: Tables,
+    policy: Policy = Policy(),
+    max_passes: int | None = None,
+    span: int = 1 << 20,
+) -> Admission:
+    """Decide every distinct booking request of ``t.booking_request`` in request_id order.
+
+    ``span`` is the request-id width of the chunks that split running sums of hot keys.
+    """
     spark = t.booking.sparkSession
     req = _cut(parsed_requests(t, extra=["received_at"]))
     judged = _cut(stateless_reasons(t, req))
@@ -170,8 +204,13 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
         F.when(F.col("is_open") & (F.col("status") == "active"), 1).otherwise(0).alias("add_week"),
     ).filter(F.col("checks") | (F.col("add_secs") > 0) | (F.col("add_week") > 0))
     dkey = _daily_key(policy)
-    rows = rows.join(_base_daily(t, policy), dkey, "left").join(
-        weekly_usage(t), ["person_id", "week"], "left"
+    # Stored usage matters only in the ISO weeks that requests ask for (a few dozen
+    # rows, broadcast by the planner), so the stored bookings are pruned first.
+    weeks = cand.select(F.col("week").alias("_week")).distinct()
+    in_weeks = t.booking.join(weeks, iso_week("day") == F.col("_week"), "left_semi")
+    usage = t.with_(booking=in_weeks)
+    rows = rows.join(_base_daily(usage, policy), dkey, "left").join(
+        weekly_usage(usage), ["person_id", "week"], "left"
     ).select(
         "*",
         F.coalesce("used_seconds", F.lit(0)).alias("base_secs"),
@@ -179,7 +218,6 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
     ).drop("used_seconds", "active_bookings")
     rows = _cut(rows)
 
-    over = _prefix()
     limit_s, limit_w = policy.daily_seconds, policy.weekly_bookings
 
     wkey = ["person_id", "week"]
@@ -205,31 +243,26 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
             hot = df.filter(F.col("state") == "U").select(*keys).distinct()
             return df.join(hot, keys, "left_semi")
 
-        def prior(c: F.Column, keys: list[str]) -> F.Column:
-            return F.coalesce(F.sum(c).over(over(*keys)), F.lit(0))
-
-        d = scope(rows, dkey).select(
-            "request_id",
-            "pos",
-            "checks",
-            (F.col("base_secs") + prior(F.when(acc, F.col("add_secs")), dkey) + F.col("secs")).alias("lo"),
-            (F.col("base_secs") + prior(F.when(alive, F.col("add_secs")), dkey) + F.col("secs")).alias("hi"),
+        d = prefix_sums(
+            scope(rows, dkey),
+            dkey,
+            {"lo": F.when(acc, F.col("add_secs")), "hi": F.when(alive, F.col("add_secs"))},
+            span,
         ).filter(F.col("checks")).select(
             "request_id",
-            (F.col("lo") > limit_s).alias("fail"),
-            (F.col("hi") <= limit_s).alias("pass"),
+            (F.col("base_secs") + F.col("lo") + F.col("secs") > limit_s).alias("fail"),
+            (F.col("base_secs") + F.col("hi") + F.col("secs") <= limit_s).alias("pass"),
             F.struct(F.col("pos"), F.lit(0).alias("rule")).alias("at"),
         )
-        w = scope(rows, wkey).select(
-            "request_id",
-            "pos",
-            "checks",
-            (F.col("base_week") + prior(F.when(acc, F.col("add_week")), wkey)).alias("lo"),
-            (F.col("base_week") + prior(F.when(alive, F.col("add_week")), wkey)).alias("hi"),
+        w = prefix_sums(
+            scope(rows, wkey),
+            wkey,
+            {"lo": F.when(acc, F.col("add_week")), "hi": F.when(alive, F.col("add_week"))},
+            span,
         ).filter(F.col("checks")).select(
             "request_id",
-            (F.col("lo") >= limit_w).alias("fail"),
-            (F.col("hi") < limit_w).alias("pass"),
+            (F.col("base_week") + F.col("lo") >= limit_w).alias("fail"),
+            (F.col("base_week") + F.col("hi") < limit_w).alias("pass"),
             F.struct(F.col("pos"), F.lit(1).alias("rule")).alias("at"),
         )
         limits = d.unionByName(w).groupBy("request_id").agg(
@@ -246,14 +279,17 @@ def admit(t: Tables, policy: Policy = Policy(), max_passes: int | None = None) -
         undecided = F.col("state") == "U"
         takes = acc | (undecided & l_pass)
         may_take = acc | (undecided & ~l_fail)
-        v = sl.select(
+        v = prefix_sums(
+            sl.withColumn("l_fail", l_fail).withColumn("l_pass", l_pass),
+            SLOT_KEY,
+            {"taken": F.when(takes, 1).otherwise(0), "maybe": F.when(may_take, 1).otherwise(0)},
+            span,
+        ).select(
             "request_id",
             "state",
             "first",
-            (l_fail | F.col("slot_base") | (prior(takes.cast("int"), SLOT_KEY) > 0)).alias("fail"),
-            (
-                l_pass & ~F.col("slot_base") & (prior(may_take.cast("int"), SLOT_KEY) == 0)
-            ).alias("pass"),
+            (F.col("l_fail") | F.col("slot_base") | (F.col("taken") > 0)).alias("fail"),
+            (F.col("l_pass") & ~F.col("slot_base") & (F.col("maybe") == 0)).alias("pass"),
         )
         if not final:
             v = v.filter(undecided)

@@ -40,6 +40,7 @@ usage_by_role = _over_tables(reports.usage_by_role)
 top_participants = _over_tables(reports.top_participants)
 top_no_show_rooms = _over_tables(reports.top_no_show_rooms)
 weekday_slot_distribution = _over_tables(reports.weekday_slot_distribution)
+room_slot_heatmap = _over_tables(reports.room_slot_heatmap)
 
 # Stand-alone analytical queries.
 room_demand = _over_tables(analytics.room_demand)

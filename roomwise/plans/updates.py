@@ -57,7 +57,7 @@ def judged_updates(t: Tables, kinds=KINDS) -> DataFrame:
     has_members.
     """
     u = t.booking_update.filter(F.col("kind").isin(*kinds)) if kinds else t.booking_update
-    u = u.dropDuplicates(["seq"])
+    u = u.distinct()
     cleaned, valid = _present_ids(F.col("present"))
     u = u.select(
         "seq",

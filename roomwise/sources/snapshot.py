@@ -80,3 +80,16 @@ def read_snapshot(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read a table of a published snapshot; fails if the snapshot is incomplete."""
     spark.read.json(os.path.join(target, MANIFEST)).limit(1).collect()
     return spark.read.parquet(os.path.join(target, name))
+
+
+def materialize(df: DataFrame, label: str = "cut") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet under the checkpoint folder, read it back.
+
+    This cuts the lineage like ``checkpoint()`` but runs the plan a single time
+    (an eager reliable checkpoint computes it twice) and stores it columnar.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    path = os.path.join(root, f"roomwise-{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

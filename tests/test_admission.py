@@ -24,12 +24,13 @@ def python_rows(folder):
     return out
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_matches_sequential_model(spark, sf):
+@pytest.mark.parametrize("sf,span", [("sf0.001", 1 << 20), ("sf0.001", 97), ("odd", 1 << 20)])
+def test_matches_sequential_model(spark, sf, span):
+    """A small span splits every key's running sums into many request-id chunks."""
     folder = data_dir(sf)
     if not os.path.isdir(folder):
         pytest.skip("no such folder")
-    res = admit(load_tables(spark, folder))
+    res = admit(load_tables(spark, folder), span=span)
     got = {r["request_id"]: (r["decision"], r["booking_id"]) for r in res.decisions.collect()}
     want = seq.admit(python_rows(folder))
     assert got == want
