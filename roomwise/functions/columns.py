@@ -103,11 +103,12 @@ def parse_seconds(c: Column | str) -> Column:
     """Seconds since midnight of an ``h:m:s`` text; null when malformed or m, s outside 0-59."""
     c = _col(c)
     ok = c.rlike(_TIME_RE)
-    h = F.regexp_extract(c, _TIME_RE, 1).cast("long")
-    m = F.regexp_extract(c, _TIME_RE, 2).cast("long")
-    s = F.regexp_extract(c, _TIME_RE, 3).cast("long")
+    # try_cast: shared subexpressions may be evaluated before the guard below.
+    h = F.regexp_extract(c, _TIME_RE, 1).try_cast("long")
+    m = F.regexp_extract(c, _TIME_RE, 2).try_cast("long")
+    s = F.regexp_extract(c, _TIME_RE, 3).try_cast("long")
     secs = h * 3600 + m * 60 + s
-    return F.when(ok & (m <= 59) & (s <= 59) & (secs <= 2**31 - 1), secs.cast("int"))
+    return F.when(ok & (m <= 59) & (s <= 59) & (secs <= 2**31 - 1), secs.try_cast("int"))
 
 
 def seconds_to_hhmmss(c: Column | str) -> Column:
