@@ -346,3 +346,46 @@ def list_sanctions(t: Tables, people: DataFrame | None = None) -> DataFrame:
 LIST_SANCTIONS_SQL = """
 SELECT person_id, start_date, end_date FROM sanction ORDER BY start_date DESC, person_id
 """
+
+
+# Seconds of an h:m:s text in DuckDB, null when malformed (as parse_seconds).
+SLOT_SECONDS_SQL = r"""
+WITH p AS (
+  SELECT slot_id, start_time, end_time,
+    regexp_extract(start_time, '^\s*(\d{1,9})\s*:\s*(\d{1,9})\s*:\s*(\d{1,9})\s*$', ['h', 'm', 's']) AS a,
+    regexp_extract(end_time, '^\s*(\d{1,9})\s*:\s*(\d{1,9})\s*:\s*(\d{1,9})\s*$', ['h', 'm', 's']) AS b
+  FROM slot),
+secs AS (
+  SELECT slot_id,
+    CASE WHEN a.h <> '' AND a.m::INT <= 59 AND a.s::INT <= 59
+         THEN a.h::BIGINT * 3600 + a.m::INT * 60 + a.s::INT END AS a,
+    CASE WHEN b.h <> '' AND b.m::INT <= 59 AND b.s::INT <= 59
+         THEN b.h::BIGINT * 3600 + b.m::INT * 60 + b.s::INT END AS b
+  FROM p)
+"""
+
+LIST_SLOTS_SQL = SLOT_SECONDS_SQL + """
+SELECT slot_id,
+  printf('%02d:%02d:%02d', a // 3600, (a % 3600) // 60, a % 60) AS start_time,
+  printf('%02d:%02d:%02d', b // 3600, (b % 3600) // 60, b % 60) AS end_time,
+  (b - a)::INT AS seconds
+FROM secs ORDER BY slot_id
+"""
+
+AVAILABILITY_SQL = r"""
+WITH rd AS (SELECT DISTINCT room, building, day FROM booking_request),
+rk AS (
+  SELECT lower(strip_accents(regexp_replace(room, '\s+$', ''))) AS rk,
+         lower(strip_accents(regexp_replace(building, '\s+$', ''))) AS bk, room, building
+  FROM room),
+res AS (
+  SELECT DISTINCT rk.room, rk.building, rd.day FROM rd
+  JOIN rk ON rk.rk = lower(strip_accents(regexp_replace(rd.room, '\s+$', '')))
+         AND rk.bk = lower(strip_accents(regexp_replace(rd.building, '\s+$', '')))),
+cells AS (SELECT res.*, s.slot_id FROM res CROSS JOIN (SELECT DISTINCT slot_id FROM slot) s)
+SELECT c.room, c.building, c.day, c.slot_id,
+  coalesce(coalesce(b.status, 'active') = 'active' AND b.booking_id IS NOT NULL, false) AS reserved,
+  CASE WHEN b.booking_id IS NOT NULL THEN coalesce(b.status, 'active') END AS status
+FROM cells c LEFT JOIN booking b
+  ON b.room = c.room AND b.building = c.building AND b.day = c.day AND b.slot_id = c.slot_id
+"""

@@ -25,6 +25,11 @@ def load_missing(
     return first.join(target.select(*keys), keys, "left_anti")
 
 
+# Loading booking_member into an empty target keeps one row per key; repeated keys
+# are identical copies, so the reference result is the distinct rows.
+LOAD_MISSING_SQL = "SELECT DISTINCT * FROM booking_member"
+
+
 def fill_member_defaults(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """booking_member rows with requested_at defaulting to ``now`` and attended to false."""
     return rows.dropDuplicates(["person_id", "booking_id"]).select(
