@@ -108,3 +108,9 @@ def load_all(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str
 
 def declared_ddl(name: str) -> str:
     return SCHEMAS[name]
+
+
+# Rows per table, as a reference for the typed load (DuckDB).
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLE_NAMES
+)
