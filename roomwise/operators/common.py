@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwise.functions import in_range, occupying, parse_seconds
 from roomwise.model import Tables
+from roomwise.sources.snapshot import materialize
 
 
 def members(t: Tables) -> DataFrame:
@@ -38,3 +39,62 @@ def slot_seconds(t: Tables) -> DataFrame:
         parse_seconds("start_time").alias("start_s"),
         parse_seconds("end_time").alias("end_s"),
     ).withColumn("seconds", F.col("end_s") - F.col("start_s"))
+
+
+def prefix_sums(
+    df: DataFrame,
+    keys: list[str],
+    values: dict[str, F.Column],
+    span: int,
+    order: str = "request_id",
+) -> DataFrame:
+    """Add, for each named value, its sum over the earlier rows (ascending ``order``, a
+    unique integer column) that share ``keys``.
+
+    Computed in two levels so that one very hot key is not a single task: running sums
+    inside chunks of ``span`` consecutive ``order`` values (windows per key and chunk),
+    plus the total of all earlier chunks of the key (a window over one row per key
+    and chunk). Exact for any key distribution.
+    """
+    chunk = F.floor(F.col(order) / F.lit(span)).alias("_chunk")
+    d = df.select("*", chunk, *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    d = d.select(
+        "*", *[F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)).alias(f"_in_{n}") for n in values]
+    )
+    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *keys,
+        "_chunk",
+        *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
+    )
+    d = d.join(totals, [*keys, "_chunk"])
+    out = d.select("*", *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
+    helpers = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "b")]
+    return out.drop(*helpers)
+
+
+def number_rows(df: DataFrame, order: str, column: str = "_n") -> DataFrame:
+    """Add ``column`` = 1, 2, ... in ascending ``order`` without a global window.
+
+    Rows are range-partitioned on ``order``; partition sizes (one row per partition)
+    become offsets, added to the row number inside each partition.
+    """
+    spark = df.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = materialize(
+        df.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()), "numbered"
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off")
+    )
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(order))
+    return (
+        ranged.join(F.broadcast(offsets), "_pid")
+        .withColumn(column, F.col("_off") + within)
+        .drop("_pid", "_off")
+    )

@@ -112,3 +112,58 @@ def check_constraints(t: Tables) -> DataFrame:
     for table in TABLES:
         parts.append(_row_rules(table, frames[table]))
     return reduce(DataFrame.unionByName, parts).filter(F.col("violations") > 0)
+
+
+def _constraints_sql() -> str:
+    """Reference SQL (DuckDB) listing the same violations, one SELECT per rule."""
+    from roomwise.model import SCHEMAS
+
+    def row(table, rule, cols, expr):
+        return f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{','.join(cols)}' AS column_list, ({expr})::BIGINT AS violations"
+
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        k = ", ".join(key)
+        parts.append(row(table, "primary_key", key,
+                         f"SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} GROUP BY {k} HAVING count(*) > 1)"))
+    parts.append(row("booking", "unique", ["room", "building", "day", "slot_id"],
+                     "SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM booking "
+                     "GROUP BY room, building, day, slot_id HAVING count(*) > 1)"))
+    parts.append(row("participant", "unique", ["email"],
+                     "SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM participant "
+                     "WHERE email IS NOT NULL GROUP BY lower(email) HAVING count(*) > 1)"))
+    for table, cols, ref, ref_cols in FOREIGN_KEYS:
+        present = " AND ".join(f"s.{c} IS NOT NULL" for c in cols)
+        match = " AND ".join(f"r.{rc} = s.{c}" for c, rc in zip(cols, ref_cols))
+        parts.append(row(table, "foreign_key", cols,
+                         f"SELECT count(*) FROM {table} s WHERE {present} "
+                         f"AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE {match})"))
+    secs = (
+        "CASE WHEN regexp_matches({c}, '^\\s*\\d{{1,9}}\\s*:\\s*\\d{{1,9}}\\s*:\\s*\\d{{1,9}}\\s*$') "
+        "AND split_part({c}, ':', 2)::INT <= 59 AND split_part({c}, ':', 3)::INT <= 59 "
+        "THEN split_part({c}, ':', 1)::BIGINT * 3600 + split_part({c}, ':', 2)::INT * 60 "
+        "+ split_part({c}, ':', 3)::INT END"
+    )
+    for table in TABLES:
+        for name in [part.split()[0] for part in SCHEMAS[table].split(",")]:
+            parts.append(row(table, "not_null", [name], f"SELECT count(*) FROM {table} WHERE {name} IS NULL"))
+        if table == "room":
+            parts.append(row(table, "check", ["capacity"], "SELECT count(*) FROM room WHERE capacity <= 0"))
+        if table == "slot":
+            a, b = secs.format(c="start_time"), secs.format(c="end_time")
+            parts.append(row(table, "check", ["start_time", "end_time"],
+                             f"SELECT count(*) FROM slot WHERE ({b}) <= ({a})"))
+        if table == "sanction":
+            parts.append(row(table, "check", ["start_date", "end_date"],
+                             "SELECT count(*) FROM sanction WHERE end_date <= start_date"))
+        for t_, c, allowed in ENUMS:
+            if t_ == table:
+                values = ", ".join(f"'{v}'" for v in allowed)
+                parts.append(row(table, "enum", [c],
+                                 f"SELECT count(*) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({values})"))
+        for c, n in MAX_LENGTHS.get(table, {}).items():
+            parts.append(row(table, "length", [c], f"SELECT count(*) FROM {table} WHERE length({c}) > {n}"))
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE violations > 0"
+
+
+CHECK_CONSTRAINTS_SQL = _constraints_sql()

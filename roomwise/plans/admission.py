@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from roomwise.functions import iso_week
 from roomwise.model import OCCUPYING, Policy, Tables
+from roomwise.operators.common import number_rows, prefix_sums
 from roomwise.operators.checks import (
     check_eligibility,
     check_sanctions,
@@ -108,38 +109,6 @@ def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
     return r.withColumn("stateless_reason", reason)
 
 
-def prefix_sums(
-    df: DataFrame, keys: list[str], values: dict[str, F.Column], span: int
-) -> DataFrame:
-    """Add, for each named value, its sum over the earlier rows (request_id order) that
-    share ``keys``.
-
-    Computed in two levels so that one very hot key is not a single task: running sums
-    inside chunks of ``span`` consecutive request ids (windows per key and chunk),
-    plus the total of all earlier chunks of the key (a window over one row per key
-    and chunk). Exact for any key distribution.
-    """
-    chunk = F.floor(F.col("request_id") / F.lit(span)).alias("_chunk")
-    d = df.select("*", chunk, *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
-    inside = Window.partitionBy(*keys, "_chunk").orderBy("request_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    d = d.select(
-        "*", *[F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)).alias(f"_in_{n}") for n in values]
-    )
-    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        *keys,
-        "_chunk",
-        *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
-    )
-    d = d.join(totals, [*keys, "_chunk"])
-    out = d.select("*", *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
-    helpers = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "b")]
-    return out.drop(*helpers)
-
-
 def _daily_key(policy: Policy) -> list[str]:
     if policy.daily_scope == "all_open":
         return ["person_id", "day"]
@@ -387,23 +356,9 @@ def candidate_details(t: Tables) -> DataFrame:
 def rank_accepted(spark: SparkSession, accepted: DataFrame, booking: DataFrame) -> DataFrame:
     """booking_id = max stored booking_id + rank of request_id among accepted requests.
 
-    Ranks come from range-partition offsets: partition sizes are counted (one row
-    per partition), turned into offsets, and added to the row number inside each
-    partition, so no single task sees every accepted request.
+    Ranks come from range-partition offsets (see :func:`number_rows`), so no single
+    task sees every accepted request.
     """
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = _cut(
-        accepted.repartitionByRange(parts, "request_id").withColumn(
-            "_pid", F.spark_partition_id()
-        )
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
-    )
     top = booking.agg(F.max("booking_id")).first()[0] or 0
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy("request_id"))
-    return ranged.join(F.broadcast(offsets), "_pid").select(
-        "request_id", (F.lit(top) + F.col("_offset") + within).cast("long").alias("booking_id")
-    )
+    ranked = number_rows(accepted.select("request_id"), "request_id", "_rank")
+    return ranked.select("request_id", (F.lit(top) + F.col("_rank")).cast("long").alias("booking_id"))

@@ -200,9 +200,7 @@ def record_attendance(t: Tables, policy: Policy = Policy()) -> UpdateResult:
     """Apply attendance sheets: member flags from the latest valid sheet per booking."""
     j = judged_updates(t, ("attendance",))
     valid = j.filter(F.col("reason").isNull())
-    last = valid.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("booking_id").orderBy(F.desc("seq")))
-    ).filter(F.col("_r") == 1)
+    last = valid.groupBy("booking_id").agg(F.max_by("present", "seq").alias("present"))
     result = last.select(
         "booking_id",
         F.when(F.size("present") > 0, F.lit("completed")).otherwise(F.lit("no_show")).alias("status"),
