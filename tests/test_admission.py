@@ -30,7 +30,7 @@ def test_matches_sequential_model(spark, sf, span):
     folder = data_dir(sf)
     if not os.path.isdir(folder):
         pytest.skip("no such folder")
-    res = admit(load_tables(spark, folder), span=span)
+    res = admit(load_tables(spark, folder), span=span, hot_key_rows=0 if span < 1000 else None)
     got = {r["request_id"]: (r["decision"], r["booking_id"]) for r in res.decisions.collect()}
     want = seq.admit(python_rows(folder))
     assert got == want
