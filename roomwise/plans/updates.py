@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roomwise.functions import status_for_change, status_or_active
 from roomwise.model import Policy, Tables
 from roomwise.operators.common import members
+from roomwise.sources.snapshot import materialize
 
 KINDS = ("attendance", "status")
 
@@ -198,7 +199,7 @@ def _publish_tables(t: Tables, status: DataFrame, flags: DataFrame | None, added
 
 def record_attendance(t: Tables, policy: Policy = Policy()) -> UpdateResult:
     """Apply attendance sheets: member flags from the latest valid sheet per booking."""
-    j = judged_updates(t, ("attendance",))
+    j = materialize(judged_updates(t, ("attendance",)), "sheets")
     valid = j.filter(F.col("reason").isNull())
     last = valid.groupBy("booking_id").agg(F.max_by("present", "seq").alias("present"))
     result = last.select(
@@ -223,8 +224,8 @@ def derive_sanctions(t: Tables, policy: Policy = Policy()) -> DataFrame:
 
 def change_status(t: Tables, policy: Policy = Policy()) -> UpdateResult:
     """Apply status changes in seq order; moving into no_show sanctions all members."""
-    j = judged_updates(t, ("status",))
-    applied = settle(j)
+    j = materialize(judged_updates(t, ("status",)), "changes")
+    applied = materialize(settle(j), "applied")
     result = applied.groupBy("booking_id").agg(
         F.first("stored_status").alias("old_status"),
         F.max_by("result", "seq").alias("new_status"),
@@ -262,8 +263,8 @@ class UpdateParts:
 
 def update_parts(t: Tables) -> UpdateParts:
     """Effects of every booking_update row, applied per booking in seq order."""
-    j = judged_updates(t, None)
-    applied = settle(j)
+    j = materialize(judged_updates(t, None), "updates")
+    applied = materialize(settle(j), "applied")
     final = applied.groupBy("booking_id").agg(F.max_by("result", "seq").alias("status"))
     sheets = applied.filter(F.col("kind") == "attendance")
     last_sheet = sheets.groupBy("booking_id").agg(F.max_by("present", "seq").alias("present_"))
