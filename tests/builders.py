@@ -25,7 +25,10 @@ P1, P2, P3, P4 = "10000001", "10000002", "10000003", "10000004"
 
 
 def report_fixture(spark) -> Tables:
-    """Small model where look-alike reports give different answers."""
+    """Small model where look-alike reports give different answers.
+
+    The people, rooms and programs are made up for the tests.
+    """
     ts = dt.datetime(2024, 12, 1)
     return tables(
         spark,

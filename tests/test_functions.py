@@ -22,6 +22,7 @@ def python_reason(text):
 
 
 def random_lists(n, seed=7):
+    # Made-up typed ID lists for the test, mixing valid, short, long and junk tokens.
     rnd = random.Random(seed)
     pieces = ["1234567", "12345678", "1.234.567-8", "123456", "123456789", " ", "\t", "", "abc",
               "9.876.543-2", "  7654321  ", "12 34567", "x1234567", "-", "."]
