@@ -19,7 +19,7 @@ import json
 import os
 import struct
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm.common import read_table
+from roomwise.llm.common import Memory, read_table
 
 # A character that no symbol has; it marks the end of a word inside the encoder.
 END = "\n"
@@ -38,27 +38,6 @@ CONTROL_SPACES = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\s+")
 
 
-class Memory(dict):
-    """A dictionary that computes what it lacks and holds at most two ``limit``s of entries.
-
-    When it is full, its entries become the older half; entries still in use move back.
-    """
-
-    def __init__(self, compute: Callable, limit: int):
-        super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
 def byte_symbols() -> list[str]:
     """The visible character that stands for each byte: itself if printable, else one from 256 on."""
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]

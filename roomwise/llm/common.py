@@ -1,4 +1,4 @@
-"""Reading text tables, and which labelled documents a model may learn from."""
+"""What several text operators share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class Memory(dict):
+    """A dictionary that computes what it lacks and holds at most two ``limit``s of entries.
+
+    When it is full, its entries become the older half; entries still in use move back.
+    """
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables, through Spark's own file systems."""
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
