@@ -123,21 +123,15 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Rule
     return fit_rules(materialize(texts.select("label", *[c.alias(n) for n, c in stats.items()])), [*stats])
 
 
-def score_quality(docs: DataFrame, ensemble: RuleEnsemble, column: str = "score") -> DataFrame:
-    """Add ``column``, the probability that a document is good; its other columns stay as they are."""
-    stats = {f"_{column}_{n}": c for n, c in statistics(F.col("text")).items()}
-    named = RuleEnsemble(
-        ensemble.intercept,
-        tuple(
-            Rule(tuple((f"_{column}_{n}", m, b) for n, m, b in r.conditions), r.weight) for r in ensemble.rules
-        ),
-    )
-    return docs.withColumns(stats).withColumn(column, named.score()).drop(*stats)
+def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
+    """``row`` (the document's columns) and ``score``, the probability that it is good."""
+    stats = [c.alias(n) for n, c in statistics(F.col("text")).items()]
+    return docs.select(F.struct("*").alias("row"), *stats).select("row", ensemble.score().alias("score"))
 
 
 def keep_good(docs: DataFrame, ensemble: RuleEnsemble, accepted: float = ACCEPTED) -> DataFrame:
     """The documents that score at least ``accepted``, with their own columns."""
-    return score_quality(docs, ensemble, "_quality").filter(F.col("_quality") >= accepted).drop("_quality")
+    return score_quality(docs, ensemble).filter(F.col("score") >= accepted).select("row.*")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -145,8 +139,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     ensemble = train(docs, training_labels(read_table(spark, source, "labels"), "quality"))
     return score_quality(docs.select("doc_id", "text"), ensemble).select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
+        "row.doc_id",
+        held_out(F.col("row.doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"),
     )
