@@ -34,7 +34,7 @@ from roomwise.llm.common import Memory, read_table
 # A character that no symbol has; it marks the end of a word inside the encoder.
 END = "\n"
 # What str.split() cuts at although the vocabulary's white-space pattern does not.
-CONTROL_SPACES = regex.compile("[\x1c-\x1f]")
+CONTROL_SPACES = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = regex.compile(r"\s+")
 
 
@@ -48,7 +48,7 @@ def byte_symbols() -> list[str]:
 class Codec:
     """Encodes and decodes texts by a vocabulary file with word-end suffixes."""
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 350_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -73,7 +73,7 @@ class Codec:
         self.shown |= {i: t for t, i in special.items()}
         self.special = special
         names = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-        self.cut = regex.compile(f"({names})") if special else None
+        self.cut = regex.compile(f"({names})")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
         self.symbols = byte_symbols()
@@ -151,7 +151,7 @@ class Codec:
         """The text's ids as little-endian unsigned 32-bit integers; none for null or empty."""
         out: list[bytes] = []
         text = text or ""
-        for part in self.cut.split(text) if self.cut else (text,):
+        for part in self.cut.split(text) if any(t in text for t in self.special) else (text,):
             if part in self.special:
                 out.append(self.packed(self.special[part]))
                 continue
@@ -159,7 +159,7 @@ class Codec:
                 # Letters are lowered one by one, so a capital sigma never becomes a final one.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
-            cut = WHITE_SPACE.split(part) if CONTROL_SPACES.search(part) else part.split()
+            cut = WHITE_SPACE.split(part) if any(c in part for c in CONTROL_SPACES) else part.split()
             out += map(self.piece.__getitem__, cut)
         return b"".join(out)
 
