@@ -46,7 +46,11 @@ def byte_symbols() -> list[str]:
 
 
 class Codec:
-    """Encodes and decodes texts by a vocabulary file with word-end suffixes."""
+    """Encodes and decodes texts by a vocabulary file with word-end suffixes.
+
+    Ids equal those of the library that the file is made for, except that code points without
+    a character can be split differently.
+    """
 
     def __init__(self, path: str, remembered: int = 350_000):
         with open(path, encoding="utf-8") as f:
