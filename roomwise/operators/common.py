@@ -78,7 +78,10 @@ def prefix_sums(
         "_chunk",
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
     )
-    d = d.join(totals, [*keys, "_chunk"])
+    # Null keys are a group of their own, as in the windows above.
+    totals = totals.withColumnsRenamed({k: f"_k_{k}" for k in [*keys, "_chunk"]})
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, "_chunk"]]
+    d = d.join(totals, same).drop(*[f"_k_{k}" for k in [*keys, "_chunk"]])
     out = d.select("*", *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
     helpers = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "b")]
     return out.drop(*helpers)
