@@ -64,20 +64,17 @@ def running_sums(numbers: Column, block: int = 64) -> Column:
     def total(part: Column) -> Column:
         return F.aggregate(part, F.lit(0), lambda a, x: a + x)
 
-    def within(starts: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                starts,
-                lambda before, b: F.transform(
-                    F.sequence(F.lit(1), F.least(F.lit(block), F.size(numbers) - b * block)),
-                    lambda i: before + total(F.slice(numbers, b * block + 1, i)),
-                ),
-            )
+    def sums(x: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(x) - 1) / block).cast("int")),
+            lambda b: total(F.slice(x, b * block + 1, block)),
         )
+        starts = let(blocks, lambda y: F.transform(y, lambda _, b: total(F.slice(y, F.lit(1), b))))
 
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / block).cast("int")),
-        lambda b: total(F.slice(numbers, b * block + 1, block)),
-    )
-    starts = let(blocks, lambda x: F.transform(x, lambda _, b: total(F.slice(x, F.lit(1), b))))
-    return F.when(F.size(numbers) > 0, let(starts, within)).otherwise(F.array().cast("array<int>"))
+        def within(before: Column, b: Column) -> Column:
+            places = F.sequence(F.lit(1), F.least(F.lit(block), F.size(x) - b * block))
+            return F.transform(places, lambda i: before + total(F.slice(x, b * block + 1, i)))
+
+        return F.when(F.size(x) > 0, F.flatten(F.transform(starts, within))).otherwise(F.array().cast("array<int>"))
+
+    return let(numbers, sums)

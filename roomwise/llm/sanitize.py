@@ -31,6 +31,8 @@ TERM = r"[\p{L}\p{N}]{3,}"
 DISCLOSED = 0.8
 # ... and stands with the entity in so many different lines.
 SUPPORT = 3
+# Up to so many revealing words are sent to all tasks (some 20 MB); more are joined by a shuffle.
+BROADCAST_TERMS = 200_000
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -52,7 +54,7 @@ def valid(kind: str, match: Column) -> Column:
         part = "0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
         return match.rlike(rf"^{part}(\.{part}){{3}}$")
     if kind == "card":
-        return F.when(F.length(digits).between(16, 19), luhn(digits)).otherwise(False)
+        return let(digits, lambda d: F.when(F.length(d).between(16, 19), luhn(d)).otherwise(False))
     if kind == "phone":
         return F.length(digits).between(8, 15)
     return F.lit(True)
@@ -93,44 +95,45 @@ def distinct_terms(line: Column) -> Column:
 
 
 def revealing_terms(
-    docs: DataFrame, found: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT
-) -> tuple[DataFrame, DataFrame]:
-    """Words that reveal an entity (term), and where they stand (doc_id, key, term).
+    docs: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT
+) -> DataFrame:
+    """doc_id, key and ``terms``: the spans of words that reveal an entity, in documents that have any.
 
-    ``found`` has the spans of each document. Lines are counted once however often they are
-    repeated, so copies of a document do not make its words look telling.
+    A word must stand with the entity in ``support`` different lines, so copies of one line
+    do not make its words look telling.
     """
-    holders = found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    lines = rows.join(holders, same, "left_semi").select(F.explode(F.split("text", "\n")).alias("line")).distinct()
-    lines = lines.withColumn("spans", identifiers(F.col("line"))).filter(F.size("spans") > 0)
+    holders = rows.filter(F.size(identifiers(F.col("text"))) > 0)
+    lines = holders.select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("spans", identifiers(F.col("line")))
     rest = F.col("line")
     for pattern in PATTERNS.values():
         rest = F.regexp_replace(rest, pattern, " ")
     entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
-    lines = materialize(lines.select(distinct_terms(rest).alias("terms"), F.explode(entities).alias("entity")), "lines")
-    with_entity = lines.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= support)
-    pairs = lines.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= support).join(with_entity, "entity")
-    pairs = materialize(pairs, "pairs")
-
-    # Where the candidates stand in the whole corpus, by different lines.
-    every = rows.select("doc_id", "key", F.explode(F.split("text", "\n")).alias("line"))
-    every = every.select("doc_id", "key", F.xxhash64("line").alias("line"), F.explode(distinct_terms(F.col("line"))).alias("term"))
-    places = materialize(every.join(pairs.select("term").distinct(), "term"), "places")
-    with_term = places.select("term", "line").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    lines = lines.filter(F.size("spans") > 0).select(distinct_terms(rest).alias("terms"), F.explode(entities).alias("entity"), "copies")
+    lines = materialize(lines, "lines")
+
+    def counted(pairs: DataFrame, name: str, *keys: str) -> DataFrame:
+        sums = pairs.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("lines"))
+        return sums.filter(F.col("lines") >= support).drop("lines")
+
+    pairs = counted(lines.select("entity", F.explode("terms").alias("term"), "copies"), "n_both", "entity", "term")
+    pairs = pairs.join(counted(lines, "n_entity", "entity"), "entity")
+    # How many lines of the corpus hold each word. Words are counted before they are shuffled.
+    every = rows.select(F.explode(F.split("text", "\n")).alias("line"))
+    with_term = every.select(F.explode(distinct_terms(F.col("line"))).alias("term")).groupBy("term")
+    with_term = with_term.agg(F.count("*").alias("n_term")).filter(F.col("n_term") >= support)
     total = docs.agg(F.sum(F.size(F.split("text", "\n"))).cast("double")).scalar()
     information = F.log(F.col("total") / F.col("n_entity"))
     mutual = F.log(F.col("total") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    terms = (
-        pairs.join(with_term, "term")
-        .withColumn("total", total)
-        .filter((information > 0) & (mutual >= disclosed * information))
-        .select("term")
-        .distinct()
-    )
-    return terms, places.join(terms, "term").select("doc_id", "key", "term").distinct()
+    terms = pairs.join(with_term, "term").withColumn("total", total)
+    terms = terms.filter((information > 0) & (mutual >= disclosed * information)).select("term").distinct()
+    terms = materialize(terms, "terms")
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    words = rows.select("doc_id", "key", F.explode(matches(F.col("text"), TERM, "term")).alias("span"))
+    found = words.join(terms, F.lower("span.value") == F.col("term")).groupBy("doc_id", "key")
+    return found.agg(F.array_sort(F.collect_set("span")).alias("terms"))
 
 
 def private_spans(docs: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT) -> DataFrame:
@@ -144,14 +147,8 @@ def private_spans(docs: DataFrame, disclosed: float = DISCLOSED, support: int =
         rows.select("doc_id", "key", identifiers(F.col("text")).alias("spans")).dropDuplicates(["doc_id", "key"]),
         "spans",
     )
-    _, places = revealing_terms(docs, found, disclosed, support)
-    of_doc = places.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
-    of_doc = of_doc.agg(F.collect_set("term").alias("telling"))
+    telling = revealing_terms(docs, disclosed, support).withColumnsRenamed({"doc_id": "_id", "key": "_key"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    words = F.filter(
-        matches(F.col("text"), TERM, "term"), lambda s: F.array_contains("telling", F.lower(s["value"]))
-    )
-    telling = rows.join(of_doc, same).select("_id", "_key", words.alias("terms")).dropDuplicates(["_id", "_key"])
     none = F.array().cast(SPANS)
     return found.join(telling, same, "left").select("doc_id", "key", "spans", F.coalesce("terms", none).alias("terms"))
 
