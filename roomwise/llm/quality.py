@@ -9,6 +9,7 @@ corpus is a projection without Python.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -16,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm.common import held_out, read_table, training_labels
+from roomwise.llm.common import held_out, let, read_table, training_labels
 from roomwise.sources.snapshot import materialize
 
 # Labelled documents that a fit uses at most; beyond it, an even sample by hash.
@@ -53,10 +54,10 @@ class Rule:
     conditions: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
         out = F.lit(True)
         for name, at_most, bound in self.conditions:
-            out = out & (F.col(name) <= bound if at_most else F.col(name) > bound)
+            out = out & (statistic(name) <= bound if at_most else statistic(name) > bound)
         return out
 
 
@@ -65,11 +66,11 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[Rule, ...]
 
-    def score(self) -> Column:
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
         """Probability of the label 1, over the columns of :func:`statistics`."""
         total = F.lit(self.intercept)
         for rule in self.rules:
-            total = total + F.when(rule.holds(), F.lit(rule.weight)).otherwise(F.lit(0.0))
+            total = total + F.when(rule.holds(statistic), F.lit(rule.weight)).otherwise(F.lit(0.0))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
 
@@ -130,8 +131,13 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, ensemble: RuleEnsemble, accepted: float = ACCEPTED) -> DataFrame:
-    """The documents that score at least ``accepted``, with their own columns."""
-    return score_quality(docs, ensemble).filter(F.col("score") >= accepted).select("row.*")
+    """The documents that score at least ``accepted``, with their own columns.
+
+    A filter over the columns of :func:`score_quality` would compute a statistic anew for every
+    rule that names it, so the filter holds all statistics in one value.
+    """
+    stats = F.struct(*[c.alias(n) for n, c in statistics(F.col("text")).items()])
+    return docs.filter(let(stats, lambda s: ensemble.score(s.getField)) >= accepted)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
