@@ -47,22 +47,15 @@ def prefix_sums(
     values: dict[str, F.Column],
     span: int,
     order: str = "request_id",
-    chunked: bool = True,
 ) -> DataFrame:
     """Add, for each named value, its sum over the earlier rows (ascending ``order``, a
     unique integer column) that share ``keys``.
 
-    With ``chunked`` the sums are computed in two levels so that one very hot key is
-    not a single task: running sums inside chunks of ``span`` consecutive ``order``
-    values (windows per key and chunk), plus the total of all earlier chunks of the key
-    (a window over one row per key and chunk). Without it, one window per key. Both
-    are exact; see :func:`largest_group` for choosing.
+    The sums are computed in two levels so that one very hot key is not a single task:
+    running sums inside chunks of ``span`` consecutive ``order`` values (windows per key
+    and chunk), plus the total of all earlier chunks of the key (a window over one row
+    per key and chunk). Rows with a null key share it with each other.
     """
-    if not chunked:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select(
-            "*", *[F.coalesce(F.sum(v.cast("long")).over(w), F.lit(0)).alias(n) for n, v in values.items()]
-        )
     chunk = F.floor(F.col(order) / F.lit(span)).alias("_chunk")
     d = df.select("*", chunk, *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
     inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
@@ -78,7 +71,7 @@ def prefix_sums(
         "_chunk",
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
     )
-    # Null keys are a group of their own, as in the windows above.
+    # Joined null-safely, as windows take null keys for a group too.
     totals = totals.withColumnsRenamed({k: f"_k_{k}" for k in [*keys, "_chunk"]})
     same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, "_chunk"]]
     d = d.join(totals, same).drop(*[f"_k_{k}" for k in [*keys, "_chunk"]])
@@ -108,13 +101,3 @@ def number_rows(df: DataFrame, order: str, column: str = "_n") -> DataFrame:
         .withColumn(column, F.col("_off") + within)
         .drop("_pid", "_off")
     )
-
-
-# Rows of one key above which running sums are split into chunks.
-HOT_KEY_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows of the largest group of ``keys`` (one aggregation, partial before shuffle)."""
-    top = df.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)

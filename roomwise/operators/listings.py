@@ -21,9 +21,11 @@ BOOKING_COLUMNS = ["booking_id", "room", "building", "day", "slot_id", "status",
 
 def member_lists(t: Tables) -> DataFrame:
     """Per booking: distinct member IDs, ascending, comma-joined; and their number."""
-    return t.booking_member.groupBy("booking_id").agg(
-        F.array_join(F.array_sort(F.collect_set("person_id")), ",").alias("members"),
-        F.count_distinct("person_id").alias("member_count"),
+    people = t.booking_member.groupBy("booking_id").agg(F.collect_set("person_id").alias("people"))
+    return people.select(
+        "booking_id",
+        F.array_join(F.array_sort("people"), ",").alias("members"),
+        F.size("people").alias("member_count"),
     )
 
 
@@ -179,14 +181,6 @@ def resolve_rooms(t: Tables, df: DataFrame) -> DataFrame:
     return keyed.join(rooms, ["_rk", "_bk"], "left").drop("_rk", "_bk")
 
 
-def slot_ids(t: Tables, bound: int = 100_000) -> list[int]:
-    """Ids of the slot catalogue. The catalogue is a fixed dimension; its size is checked."""
-    ids = [r[0] for r in t.slot.select("slot_id").distinct().limit(bound + 1).collect()]
-    if len(ids) > bound:
-        raise ValueError("slot catalogue larger than expected")
-    return sorted(i for i in ids if i is not None)
-
-
 def availability(t: Tables, room_days: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Slot-by-slot grid for the requested (room, building, day) triples.
 
@@ -196,14 +190,15 @@ def availability(t: Tables, room_days: DataFrame) -> tuple[DataFrame, DataFrame]
     rejects = resolved.filter(F.col("stored_room").isNull()).select(
         "room", "building", "day", F.lit("room_not_found").alias("reason")
     )
-    ids = slot_ids(t)
+    ids = t.slot.agg(F.collect_set("slot_id")).scalar()
     cells = (
         resolved.filter(F.col("stored_room").isNotNull())
         .select(
             F.col("stored_room").alias("room"), F.col("stored_building").alias("building"), "day"
         )
         .distinct()
-        .withColumn("slot_id", F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<int>")))
+        .withColumn("_ids", ids)
+        .select("room", "building", "day", F.explode("_ids").alias("slot_id"))
     )
     held = t.booking.select(
         "room", "building", "day", "slot_id", status_or_active("status").alias("status")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from roomwise.functions import iso_week
 from roomwise.model import OCCUPYING, Policy, Tables
-from roomwise.operators.common import HOT_KEY_ROWS, largest_group, number_rows, prefix_sums
+from roomwise.operators.common import number_rows, prefix_sums
 from roomwise.operators.checks import (
     check_eligibility,
     check_sanctions,
@@ -132,12 +132,10 @@ def admit(
     policy: Policy = Policy(),
     max_passes: int | None = None,
     span: int = 1 << 20,
-    hot_key_rows: int | None = None,
 ) -> Admission:
     """Decide every distinct booking request of ``t.booking_request`` in request_id order.
 
-    Running sums of a key kind whose largest group exceeds ``hot_key_rows`` rows are
-    split into request-id chunks ``span`` wide.
+    Running sums are split into request-id chunks ``span`` wide.
     """
     spark = t.booking.sparkSession
     req = _cut(parsed_requests(t, extra=["received_at"]))
@@ -191,14 +189,6 @@ def admit(
 
     limit_s, limit_w = policy.daily_seconds, policy.weekly_bookings
     wkey = ["person_id", "week"]
-    # Split running sums into chunks only for key kinds whose largest group is hot;
-    # groups only shrink in later passes, so one check up front is enough.
-    hot_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    chunked = {
-        "daily": largest_group(rows, dkey) > hot_rows,
-        "weekly": largest_group(rows, wkey) > hot_rows,
-        "slot": largest_group(slots, SLOT_KEY) > hot_rows,
-    }
 
     def judge(state: DataFrame, final: bool) -> DataFrame:
         """Per request: sure-fail and sure-pass flags and the first failing rule.
@@ -226,7 +216,6 @@ def admit(
             dkey,
             {"lo": F.when(acc, F.col("add_secs")), "hi": F.when(alive, F.col("add_secs"))},
             span,
-            chunked=chunked["daily"],
         ).filter(F.col("checks")).select(
             "request_id",
             (F.col("base_secs") + F.col("lo") + F.col("secs") > limit_s).alias("fail"),
@@ -238,7 +227,6 @@ def admit(
             wkey,
             {"lo": F.when(acc, F.col("add_week")), "hi": F.when(alive, F.col("add_week"))},
             span,
-            chunked=chunked["weekly"],
         ).filter(F.col("checks")).select(
             "request_id",
             (F.col("base_week") + F.col("lo") >= limit_w).alias("fail"),
@@ -264,7 +252,6 @@ def admit(
             SLOT_KEY,
             {"taken": F.when(takes, 1).otherwise(0), "maybe": F.when(may_take, 1).otherwise(0)},
             span,
-            chunked=chunked["slot"],
         ).select(
             "request_id",
             "state",

@@ -293,14 +293,15 @@ def check_constraints(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_missing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load booking_member into an empty membership table, skipping keys already present."""
+    """Add booking_member to the membership table at ``target`` (a new one by default),
+    skipping keys already present."""
     from roomwise.model import schema_of
     from roomwise.sources import bulk, new_run_dir
 
     configure(spark)
     t = read_tables(spark, source)
     path = target or new_run_dir(spark, "load_missing")
-    spark.createDataFrame([], schema_of("booking_member")).write.parquet(path)
+    spark.createDataFrame([], schema_of("booking_member")).write.mode("append").parquet(path)
     current = spark.read.parquet(path)
     add = bulk.load_missing(current, t.booking_member, ["person_id", "booking_id"])
     add.write.mode("append").parquet(path)

@@ -31,11 +31,14 @@ LOAD_MISSING_SQL = "SELECT DISTINCT * FROM booking_member"
 
 
 def fill_member_defaults(rows: DataFrame, now: dt.datetime) -> DataFrame:
-    """booking_member rows with requested_at defaulting to ``now`` and attended to false."""
+    """booking_member rows with requested_at defaulting to ``now`` and attended to false.
+
+    ``now`` has no time zone; it is passed as text, since a literal would shift it to the session's.
+    """
     return rows.dropDuplicates(["person_id", "booking_id"]).select(
         "person_id",
         "booking_id",
-        F.coalesce("requested_at", F.lit(now).cast("timestamp_ntz")).alias("requested_at"),
+        F.coalesce("requested_at", F.lit(str(now)).cast("timestamp_ntz")).alias("requested_at"),
         F.coalesce("attended", F.lit(False)).alias("attended"),
     )
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from roomwise.model import SCHEMAS, TABLE_NAMES, Tables, schema_of
@@ -23,11 +24,14 @@ def _same_shape(found: StructType, declared: StructType) -> bool:
     return True
 
 
-def _path(source: str, name: str, fmt: str) -> str:
-    candidate = os.path.join(source, f"{name}.{fmt}")
-    if "://" in source or os.path.exists(candidate):
-        return candidate
-    return os.path.join(source, name)
+def _load(reader: DataFrameReader, source: str, name: str, fmt: str) -> DataFrame:
+    """Read ``<name>.<fmt>``, or else the folder ``<name>`` of a published snapshot."""
+    try:
+        return reader.format(fmt).load(os.path.join(source, f"{name}.{fmt}"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.format(fmt).load(os.path.join(source, name))
 
 
 def read_table(
@@ -37,12 +41,12 @@ def read_table(
 
     Parquet files carry their own schema, which is compared with the declaration
     (names, order and types) from the footer alone, before any data is read.
-    CSV and JSON are parsed with the declared schema in FAILFAST mode.
+    CSV and JSON are parsed with the declared schema in FAILFAST mode; a CSV header must
+    name the declared columns in their order.
     """
     declared = schema_of(name)
-    path = _path(source, name, fmt)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = _load(spark.read, source, name, fmt)
         if check and not _same_shape(df.schema, declared):
             raise SchemaMismatch(
                 f"{name}: found {df.schema.simpleString()}, declared {declared.simpleString()}"
@@ -50,9 +54,9 @@ def read_table(
         return df
     reader = spark.read.schema(declared).option("mode", "FAILFAST")
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    if fmt == "json":
-        return reader.json(path)
+        reader = reader.option("header", True).option("enforceSchema", False)
+    if fmt in ("csv", "json"):
+        return _load(reader, source, name, fmt)
     raise ValueError(f"unknown format {fmt}")
 
 

@@ -72,8 +72,7 @@ def test_running_sums_keep_rows_without_a_key(spark):
     rows = [(i, None if i % 3 == 0 else "a") for i in range(12)]
     df = spark.createDataFrame(rows, "request_id bigint, k string")
     one = F.lit(1)
-    for chunked in (True, False):
-        found = prefix_sums(df, ["k"], {"n": one}, 4, chunked=chunked).collect()
-        assert sorted((r.request_id, r.n) for r in found) == [
-            (i, sum(k == own for _, k in rows[:i])) for i, own in rows
-        ]
+    found = prefix_sums(df, ["k"], {"n": one}, 4).collect()
+    assert sorted((r.request_id, r.n) for r in found) == [
+        (i, sum(k == own for _, k in rows[:i])) for i, own in rows
+    ]

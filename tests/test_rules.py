@@ -285,6 +285,42 @@ def test_insert_participants_in_batch_uniqueness(spark):
     assert got == [(1, "inserted"), (2, "exists"), (3, "email_taken"), (4, "exists"), (5, "email_taken")]
 
 
+def test_people_without_email_and_with_one_shared_email(spark):
+    t = report_fixture(spark)
+    # Made-up people: a third have no e-mail, a third share one, the others have their own.
+    mails = [None, "shared@x.org", "own{}@x.org"]
+    rows = [(i, str(20000000 + i), "Eva", "Uno", m and m.format(i), "student") for i in range(60) for m in [mails[i % 3]]]
+    batch = spark.createDataFrame(
+        rows, "seq BIGINT, person_id STRING, first_name STRING, last_name STRING, email STRING, person_type STRING"
+    )
+    decisions, new = maintenance.insert_participants(t, batch)
+    got = {r["seq"]: r["decision"] for r in decisions.collect()}
+    assert got == {i: "email_taken" if i % 3 == 1 and i > 1 else "inserted" for i in range(60)}
+    assert new.count() == t.participant.count() + 41
+
+
+def test_two_rooms_cannot_take_one_name(spark):
+    t = report_fixture(spark)
+    t = t.with_(booking=t.booking.limit(0))
+    batch = spark.createDataFrame(
+        [(1, "B", "North", "Z", 3, "open"), (2, "A", "North", "z ", 3, "open"), (3, "A", "South", "Z", 3, "open")],
+        "seq BIGINT, room STRING, building STRING, new_room STRING, capacity INT, room_type STRING",
+    )
+    decisions, new = maintenance.update_rooms(t, batch)
+    assert sorted((r["seq"], r["decision"]) for r in decisions.collect()) == [(1, "updated"), (2, "exists"), (3, "updated")]
+    assert sorted((r["room"], r["building"]) for r in new.collect()) == [("A", "North"), ("Z", "North"), ("Z", "South")]
+
+
+def test_new_room_refers_to_the_stored_building(spark):
+    t = report_fixture(spark)
+    batch = spark.createDataFrame(
+        [(1, "C", "NORTH ", 3, "open")], "seq BIGINT, room STRING, building STRING, capacity INT, room_type STRING"
+    )
+    decisions, new = maintenance.insert_rooms(t, batch)
+    assert [r["decision"] for r in decisions.collect()] == ["inserted"]
+    assert [r["building"] for r in new.filter("room = 'C'").collect()] == ["North"]
+
+
 def test_purge_removes_emptied_bookings_only(spark):
     t = report_fixture(spark)
     people = spark.createDataFrame([(P2,)], "person_id STRING")
