@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roomwise.functions import iso_week
 from roomwise.model import schema_of
@@ -39,9 +40,11 @@ def admit_bookings_stream(
     source: str,
     state_dir: str | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Admit requests streamed from ``source``; return the latest published decisions.
 
+    Without ``available_now`` the stream runs on, and the running query is returned.
+
     ``state_dir`` holds received batches, decisions per week, published versions and
     the stream checkpoint; pass the same folder to resume after a stop.
     """
@@ -96,6 +99,8 @@ def admit_bookings_stream(
         ).json(os.path.join(state_dir, "latest"))
 
     stream = feed(spark, source, "booking_request")
-    run(stream.writeStream.foreachBatch(on_batch), os.path.join(state_dir, "checkpoint"), available_now)
+    query = run(stream.writeStream.foreachBatch(on_batch), os.path.join(state_dir, "checkpoint"), available_now)
+    if not available_now:
+        return query
     latest = spark.read.json(os.path.join(state_dir, "latest")).first()["version"]
     return spark.read.parquet(os.path.join(state_dir, "published", f"v={latest}", "decisions"))

@@ -10,13 +10,11 @@ from roomwise.model import schema_of
 
 
 def feed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``name`` under ``source`` read as a stream with its declared schema."""
-    return (
-        spark.readStream.schema(schema_of(name))
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(source)
-    )
+    """The table ``name`` under ``source`` read as a stream with its declared schema.
+
+    It may be one file, several whose names begin with the table's, or a folder of part files.
+    """
+    return spark.readStream.schema(schema_of(name)).parquet(os.path.join(source, f"{name}*"))
 
 
 def store_batch(batch: DataFrame, state_dir: str, batch_id: int) -> None:

@@ -6,7 +6,8 @@ into buckets; each micro-batch:
 
 1. stores its rows under its batch id;
 2. applies again, in seq order, every update received so far for the buckets it
-   touches and overwrites those bucket partitions of the effect tables;
+   touches and overwrites those bucket partitions of the effect tables (a row
+   without a booking stands in each, so that buckets left empty are replaced too);
 3. publishes a new version of booking, booking_member, sanction, the per-booking
    result and the rejects from the effects of all buckets.
 
@@ -19,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roomwise.model import schema_of
 from roomwise.plans.updates import UpdateParts, combine_parts, update_parts
@@ -39,8 +41,11 @@ def booking_updates_stream(
     state_dir: str | None = None,
     buckets: int = 64,
     available_now: bool = True,
-) -> DataFrame:
-    """Apply updates streamed from ``source``; return the latest per-booking result."""
+) -> DataFrame | StreamingQuery:
+    """Apply updates streamed from ``source``; return the latest per-booking result.
+
+    Without ``available_now`` the stream runs on, and the running query is returned.
+    """
     configure(spark)
     state_dir = state_dir or new_run_dir(spark, "booking_updates_stream")
     t = load_tables(spark, source)
@@ -62,14 +67,17 @@ def booking_updates_stream(
         for name in PARTS:
             df = getattr(parts, name)
             overwrite_partitions(
-                df.withColumn("bucket", _bucket("booking_id", buckets)),
+                df.withColumn("bucket", _bucket("booking_id", buckets)).unionByName(
+                    touched, allowMissingColumns=True
+                ),
                 os.path.join(state_dir, "effects", name),
                 "bucket",
             )
         publish(batch_id)
 
     def effects(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(state_dir, "effects", name)).drop("bucket")
+        stored = spark.read.parquet(os.path.join(state_dir, "effects", name))
+        return stored.filter(F.col("booking_id").isNotNull()).drop("bucket")
 
     def publish(batch_id: int) -> None:
         parts = UpdateParts(*[effects(name) for name in PARTS])
@@ -91,6 +99,8 @@ def booking_updates_stream(
         ).json(os.path.join(state_dir, "latest"))
 
     stream = feed(spark, source, "booking_update")
-    run(stream.writeStream.foreachBatch(on_batch), os.path.join(state_dir, "checkpoint"), available_now)
+    query = run(stream.writeStream.foreachBatch(on_batch), os.path.join(state_dir, "checkpoint"), available_now)
+    if not available_now:
+        return query
     latest = spark.read.json(os.path.join(state_dir, "latest")).first()["version"]
     return spark.read.parquet(os.path.join(state_dir, "published", f"v={latest}", "result"))
