@@ -6,16 +6,17 @@ All are compositions of Spark built-ins, so they stay inside whole-stage codegen
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomwise.model import OCCUPYING, STATUSES
 
-# Accented Latin letters and the plain letters they fold to, used for
-# accent-insensitive name matching (same positions in both strings).
-ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyy"
+# Accented Latin letters (those that decompose into a plain letter and marks) and the
+# plain letters they fold to, at the same positions in both strings.
+ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x1F00)) if "A" <= unicodedata.normalize("NFD", c)[0] <= "z")
+PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in ACCENTED)
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +30,7 @@ def trim_ws(c: Column | str) -> Column:
 
 def name_key(c: Column | str) -> Column:
     """Matching key that ignores case, accents and trailing white space."""
-    return F.lower(F.translate(F.regexp_replace(_col(c), r"\s+$", ""), ACCENTED, PLAIN))
+    return F.lower(F.translate(F.regexp_replace(_col(c), r"\p{M}+|\s+$", ""), ACCENTED, PLAIN))
 
 
 def clean_id(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from roomwise.functions import (
     trim_ws,
 )
 from roomwise.model import Tables
+from roomwise.operators.common import number_rows
 
 BOOKING_COLUMNS = ["booking_id", "room", "building", "day", "slot_id", "status", "members"]
 
@@ -89,12 +90,23 @@ def page_bookings(
     t: Tables, offset: int = 0, limit: int | None = None, rows: DataFrame | None = None
 ) -> DataFrame:
     """One page of an ordered booking listing (:func:`list_bookings` by default, or the
-    ordered ``rows`` of :func:`bookings_of`): rows offset+1 .. offset+limit."""
+    ordered ``rows`` of :func:`bookings_of`): rows offset+1 .. offset+limit.
+
+    Of the default listing, bookings are paged first and only the page's members are listed.
+    Without a limit, its rows are numbered across partitions instead of passing one task.
+    """
     if offset < 0:
         raise ValueError("offset must be >= 0")
     if limit is not None and not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
-    rows = list_bookings(t) if rows is None else rows
+    if rows is None:
+        order = ["day", "slot_id", "building", "room"]
+        page = t.booking
+        if limit is not None:
+            page = page.orderBy(*order).offset(offset).limit(limit)
+        elif offset:
+            page = number_rows(page.withColumn("_at", F.struct(*order)), "_at").filter(F.col("_n") > offset)
+        return _with_members(t, page).orderBy(*order)
     if offset:
         rows = rows.offset(offset)
     if limit is not None:

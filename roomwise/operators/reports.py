@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from roomwise.functions import half_up, status_or_active
 from roomwise.model import Tables
@@ -420,3 +421,39 @@ SELECT building, room, weekday, slot_id, bookings,
        ((20000 * bookings + n) // (2 * n)) / 100.0 AS pct_of_room
 FROM r ORDER BY building, room, bookings DESC, weekday, slot_id
 """
+
+
+# Live reports and the columns that name a row of each.
+LIVE_REPORTS = {
+    "top_slots": ["slot_id"],
+    "avg_members_per_room": ["building", "room"],
+    "bookings_by_program": ["faculty", "program"],
+    "attendance_by_role": ["role", "level"],
+    "sanctions_by_role": ["role", "level"],
+    "booking_effectiveness": [],
+    "top_rooms": ["building", "room"],
+    "building_share": ["building"],
+    "usage_by_role": ["role", "level"],
+    "top_participants": ["person_id"],
+    "top_no_show_rooms": ["building", "room"],
+    "weekday_slot_distribution": ["weekday", "slot_id"],
+}
+TOP_K = ("top_slots", "top_rooms", "top_participants", "top_no_show_rooms")
+
+
+def live_reports(t: Tables, date_from=None, date_to=None, k: int = 10) -> dict[str, DataFrame]:
+    """All live reports for one range of days."""
+    return {
+        name: globals()[name](t, date_from, date_to, **({"k": k} if name in TOP_K else {}))
+        for name in LIVE_REPORTS
+    }
+
+
+def long_form(name: str, report: DataFrame) -> DataFrame:
+    """One row per row and number of a live report: report, item (its key), measure, value."""
+    keys = LIVE_REPORTS[name]
+    numbers = [f.name for f in report.schema if f.name not in keys and isinstance(f.dataType, NumericType)]
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]
+    item = F.concat_ws(" | ", *parts) if parts else F.lit("")
+    rows = report.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in numbers])
+    return rows.unpivot("item", numbers, "measure", "value").select(F.lit(name).alias("report"), "item", "measure", "value")

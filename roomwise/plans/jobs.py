@@ -12,7 +12,8 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomwise.operators import analytics, checks, cleansing, listings, maintenance, reports
+from roomwise.model import Policy
+from roomwise.operators import analytics, checks, cleansing, listings, lookups, maintenance, reports
 from roomwise.session import configure
 from roomwise.sources import load_tables as read_tables
 
@@ -42,6 +43,23 @@ top_no_show_rooms = _over_tables(reports.top_no_show_rooms)
 weekday_slot_distribution = _over_tables(reports.weekday_slot_distribution)
 room_slot_heatmap = _over_tables(reports.room_slot_heatmap)
 
+
+def publish_reports(
+    spark: SparkSession, source: str, date_from=None, date_to=None, k: int = 10, target: str | None = None
+) -> DataFrame:
+    """Run all live reports for one range of days and publish them together, each in its order.
+
+    Returns one row per report row and measure: report, item, measure, value.
+    """
+    from roomwise.sources import new_run_dir, publish_snapshot
+
+    configure(spark)
+    t = read_tables(spark, source)
+    frames = reports.live_reports(t, date_from, date_to, k)
+    out = publish_snapshot(spark, frames, target or new_run_dir(spark, "publish_reports"))
+    return functools.reduce(DataFrame.union, [reports.long_form(name, df) for name, df in out.items()])
+
+
 # Stand-alone analytical queries.
 room_demand = _over_tables(analytics.room_demand)
 slot_demand = _over_tables(analytics.slot_demand)
@@ -68,6 +86,8 @@ list_participants = _over_tables(listings.list_participants)
 list_sanctions = _over_tables(listings.list_sanctions)
 booking_board = _over_tables(listings.booking_board)
 bookings_of = _over_tables(listings.bookings_of)
+find_records = _over_tables(lookups.find_records)
+sanction_overlap_report = _over_tables(lookups.sanction_overlap_report)
 
 
 def resolve_profiles(spark: SparkSession, source: str) -> DataFrame:
@@ -146,6 +166,33 @@ def admit_bookings(spark: SparkSession, source: str, target: str | None = None)
     return out["decisions"]
 
 
+def admission_what_if(spark: SparkSession, source: str, other: Policy) -> DataFrame:
+    """Decisions of all waiting requests under the stored policy and under ``other``."""
+    from roomwise.plans import planning
+
+    configure(spark)
+    return planning.admission_what_if(read_tables(spark, source), other)
+
+
+def suggest_rooms(spark: SparkSession, source: str) -> DataFrame:
+    """Another free room for every waiting request whose slot is taken."""
+    from roomwise.plans import planning
+
+    configure(spark)
+    return planning.suggest_rooms(read_tables(spark, source))
+
+
+def nightly_run(
+    spark: SparkSession, source: str, previous: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Apply all waiting updates, decide all waiting requests on the result, publish the state
+    that the next run takes as ``previous``; returns the decisions."""
+    from roomwise.plans import planning
+
+    configure(spark)
+    return planning.nightly_run(spark, read_tables(spark, source), previous, target)
+
+
 # Attendance, status changes and sanctions.
 def _publish_updates(spark: SparkSession, job: str, result, target: str | None) -> DataFrame:
     from roomwise.sources import new_run_dir, publish_snapshot

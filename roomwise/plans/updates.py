@@ -109,23 +109,26 @@ def judged_updates(t: Tables, kinds=KINDS) -> DataFrame:
     )
 
 
-def settle(judged: DataFrame) -> DataFrame:
+def settle(judged: DataFrame, span: int = 1 << 16) -> DataFrame:
     """Apply the order-dependent rule and the effects of each valid update.
 
     Adds ``reason`` for refused moves into no_show on memberless bookings, and for
     accepted updates: result (status after the update), prev (status before it).
+    Updates of one booking are ordered in chunks of ``span`` consecutive seqs, so that a
+    booking with very many updates is spread over tasks.
     """
-    by_booking = Window.partitionBy("booking_id").orderBy("seq")
-    before = by_booking.rowsBetween(Window.unboundedPreceding, -1)
     valid = F.col("reason").isNull()
     # On a memberless booking only status changes can be valid. Its status is no_show
     # only while it was stored so and no change to another status came earlier.
-    left_no_show = F.coalesce(
-        F.max(F.when(valid & (F.col("new_status") != "no_show"), 1)).over(before), F.lit(0)
-    ) > 0
+    left = (
+        judged.filter(valid & ~F.col("has_members") & (F.col("new_status") != "no_show"))
+        .groupBy("booking_id")
+        .agg(F.min("seq").alias("left_at"))
+    )
+    left_no_show = F.coalesce(F.col("left_at") < F.col("seq"), F.lit(False))
     still_no_show = (F.col("stored_status") == "no_show") & ~left_no_show
     refused = valid & ~F.col("has_members") & (F.col("new_status") == "no_show") & ~still_no_show
-    j = judged.withColumn(
+    j = judged.join(left, "booking_id", "left").withColumn(
         "reason", F.when(refused, F.lit("no_members")).otherwise(F.col("reason"))
     )
     attendees = F.size("present")
@@ -133,9 +136,18 @@ def settle(judged: DataFrame) -> DataFrame:
         F.col("kind") == "attendance",
         F.when(attendees > 0, F.lit("completed")).otherwise(F.lit("no_show")),
     ).otherwise(F.col("new_status"))
-    ok = j.filter(F.col("reason").isNull()).withColumn("result", result)
-    prev = F.lag("result").over(by_booking)
-    return ok.withColumn("prev", F.coalesce(prev, F.col("stored_status")))
+    ok = j.filter(F.col("reason").isNull()).drop("left_at").withColumn("result", result)
+    ok = ok.withColumn("chunk", F.floor(F.col("seq") / F.lit(span)))
+    ends = ok.groupBy("booking_id", "chunk").agg(F.max_by("result", "seq").alias("end"))
+    earlier = F.lag("end").over(Window.partitionBy("booking_id").orderBy("chunk"))
+    ends = ends.select("booking_id", "chunk", earlier.alias("before"))
+    inside = F.lag("result").over(Window.partitionBy("booking_id", "chunk").orderBy("seq"))
+    return (
+        ok.withColumn("prev", inside)
+        .join(ends, ["booking_id", "chunk"])
+        .withColumn("prev", F.coalesce("prev", "before", "stored_status"))
+        .drop("chunk", "before")
+    )
 
 
 def sanction_end(day: F.Column, policy: Policy = Policy()) -> F.Column:
