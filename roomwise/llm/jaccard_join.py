@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise.llm.common import Memory, read_table, text_key
@@ -31,9 +31,10 @@ WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 26, 6
 # Values compared at a time, and the probability of a link at which a pair is given up.
 STEP, TOLERANCE = 26, 1e-5
-# Families are held together by classes at least this alike. If A and B differ by 0.2 at most,
-# and A differs from C by 0.3, then B and C differ by 0.5 at most.
+# Classes of a bucket that are at least this alike to its least node join that node's family.
 FAMILY = 0.5
+# Classes of a bucket that one task compares with as many others.
+BUCKET = 2_000
 # Shingles of a family that one task compares with as many others.
 BLOCK = 400_000
 
@@ -75,6 +76,19 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
+# Values compared, and the fewest equal ones of a pair that could still be linked.
+FEWEST = [(n, least_matches(n, THRESHOLD, TOLERANCE)) for n in range(STEP, BANDS * ROWS + 1, STEP)]
+
+
+def possible(marks: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Those of the rows ``others`` whose MinHash values allow a link with row i."""
+    matches, done = np.zeros(len(others), int), 0
+    for upto, fewest in FEWEST:
+        matches += (marks[others, done:upto] == marks[i, done:upto]).sum(axis=1)
+        others, matches, done = others[matches >= fewest], matches[matches >= fewest], upto
+    return others
+
+
 MARKS = "doc_id bigint, key bigint, digest binary, node bigint, size int, signature binary, bands array<bigint>"
 
 
@@ -101,24 +115,74 @@ def document_marks(docs: DataFrame) -> DataFrame:
 
 
 def families(classes: DataFrame) -> DataFrame:
-    """node and component of all classes that could have a link."""
+    """node and component of all classes that could have a link.
+
+    Each class of a bucket is tied to the bucket's least node if it resembles that. If two
+    classes differ in d MinHash values, the numbers of values in which they differ from a third
+    are at most d apart. So a class that equals the least node in enough places is settled: whatever could be
+    linked with it is tied to the least node too. The others are compared among themselves.
+    """
     banded = classes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
-    pairs = banded.join(shared.select("band", "least"), "band").filter("node != least").select("node", "least").distinct()
+    pairs = banded.join(shared.select("band", "least"), "band").filter("node != least")
+    pairs = pairs.groupBy("node", "least").agg(F.collect_list("band").alias("bands"))
     marks = classes.select("node", "signature")
     pairs = pairs.join(marks, "node").join(marks.toDF("least", "other"), "least")
     fewest = least_matches(BANDS * ROWS, FAMILY, TOLERANCE)
+    settled = fewest + BANDS * ROWS - FEWEST[-1][1]
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
                 for c in ("signature", "other")
             )
-            near = pa.array((a == b).sum(axis=1) >= fewest)
-            yield pa.RecordBatch.from_arrays([batch.column("node").filter(near), batch.column("least").filter(near)], ["a", "b"])
+            matches = pa.array((a == b).sum(axis=1), pa.int32())
+            columns = [batch.column("node"), batch.column("least"), matches, batch.column("bands")]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches", "bands"])
+
+    ties = pairs.mapInArrow(compared, "a bigint, b bigint, matches int, bands array<bigint>")
+    bands = F.when(F.col("matches") < settled, F.col("bands"))
+    ties = materialize(ties.select("a", "b", (F.col("matches") >= fewest).alias("tied"), bands.alias("bands")), "ties")
+    rest = ties.select(F.col("a").alias("node"), "tied", F.explode("bands").alias("band"))
+    return connected_components(ties.filter("tied").select("a", "b").union(bucket_ties(rest, marks)))
 
-    return connected_components(pairs.mapInArrow(alike, "a bigint, b bigint"))
+
+def bucket_ties(rest: DataFrame, marks: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the classes of each band which could be linked; those ``tied`` are connected already."""
+    sizes = rest.groupBy("band").agg(F.count("*").alias("n"), F.every("tied").alias("one")).filter("n > 1 and not one")
+    rows = rest.join(sizes.select("band", F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), "band")
+    rows = rows.withColumn("part", F.expr("pmod(xxhash64(node), parts)").cast("int")).join(marks, "node")
+    rows = rows.withColumn("cell", F.explode(cells())).select("band", "cell.i", "cell.j", "node", "tied", "part", "signature")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = (r for batch in batches for r in batch.to_pylist())
+        for (_, i, j), group in groupby(every, key=lambda r: (r["band"], r["i"], r["j"])):
+            members = list(group)
+            nodes, tied, part = (np.array([r[c] for r in members]) for c in ("node", "tied", "part"))
+            values = np.frombuffer(b"".join([r["signature"] for r in members]), np.uint32).reshape(len(members), -1)
+            # Rows with the same top are connected and need no comparison.
+            top = np.arange(len(members))
+            top[tied] = tied.argmax()
+            for k in range(len(members)):
+                others = k + 1 + np.flatnonzero(top[k + 1 :] != top[k])
+                if i != j:
+                    others = others[part[others] != part[k]]
+                found = possible(values, k, others)
+                if len(found):
+                    top[np.isin(top, top[found])] = top[k]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[top])], ["a", "b"])
+
+    edges = rows.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").mapInArrow(run, "a bigint, b bigint")
+    return edges.filter("a != b")
+
+
+def cells() -> Column:
+    """The pairs (i, j) of parts in which a row of ``part`` is compared, if there are ``parts``."""
+    return F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda i: F.struct(F.least(i, "part").alias("i"), F.greatest(i, "part").alias("j")),
+    )
 
 
 class Block:
@@ -133,18 +197,13 @@ class Block:
         self.ids = np.split(ids, np.cumsum(self.sizes)[:-1])
         self.marked = np.zeros(len(different), np.int64)
         self.side = np.array([r["part"] for r in rows])
-        steps = range(STEP, BANDS * ROWS + 1, STEP)
-        self.fewest = [(n, least_matches(n, THRESHOLD, TOLERANCE)) for n in steps]
 
     def partners(self, i: int, across: bool) -> np.ndarray:
         """Later rows linked with row i; ``across`` leaves out those of its own part."""
         others = np.arange(i + 1, len(self.rows))
         if across:
             others = others[self.side[others] != self.side[i]]
-        matches, done = np.zeros(len(others), int), 0
-        for upto, fewest in self.fewest:
-            matches += (self.marks[others, done:upto] == self.marks[i, done:upto]).sum(axis=1)
-            others, matches, done = others[matches >= fewest], matches[matches >= fewest], upto
+        others = possible(self.marks, i, others)
         if not len(others):
             return others
         self.marked[self.ids[i]] = 1
@@ -184,12 +243,8 @@ def family_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     members = members.join(totals, "component").withColumn("part", F.expr("pmod(xxhash64(digest), parts)").cast("int"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("key"), "text")
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda i: F.struct(F.least(i, "part").alias("i"), F.greatest(i, "part").alias("j")),
-    )
     columns = ["component", "i", "j", "node", "digest", "part", "signature", "documents", "texts", "text"]
-    rows = texts.join(members, same).withColumn("cell", F.explode(cells)).select(
+    rows = texts.join(members, same).withColumn("cell", F.explode(cells())).select(
         "component", "cell.i", "cell.j", *columns[3:]
     )
 

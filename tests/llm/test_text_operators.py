@@ -158,6 +158,22 @@ def test_large_families_in_parts(spark, monkeypatch):
     assert {(r.class_id, r.class_size, r.n_links) for r in found} == {(0, 30, 29)}
 
 
+@pytest.mark.parametrize("bucket", [jaccard_join.BUCKET, 50])
+def test_copies_in_a_bucket_of_unlike_documents(spark, monkeypatch, bucket):
+    monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
+    draw = np.random.default_rng(1)
+    stock = [" ".join(f"s{i}w{k}" for k in range(12)) for i in range(200)]
+    rows = []
+    for i in range(150):
+        lines = [stock[k] for k in draw.choice(200, 60, replace=False)]
+        for node, text in ((i, lines), (i + 1000, [*lines[:-2], "another ending"])):
+            mark = jaccard_join.signature(jaccard_join.shingles("\n".join(text)))
+            rows.append((node, mark.tobytes(), [7]))
+    classes = spark.createDataFrame(rows, "node bigint, signature binary, bands array<bigint>")
+    found = {r.node: r.component for r in jaccard_join.families(classes).collect()}
+    assert all(found[i] == found[i + 1000] for i in range(150)) and len(set(found.values())) > 100
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a bigint, b bigint")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
