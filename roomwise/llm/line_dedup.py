@@ -1,8 +1,10 @@
-"""Removing passages of three lines and more that stand elsewhere in the corpus already.
+"""Removing passages that stand elsewhere in the corpus already.
 
-Overlapping windows of three consecutive lines are hashed. Of the occurrences of a window,
-the first (by doc_id, then position) stays; the lines that later ones cover are merged into
-ranges and removed. Every removed line has an earlier copy, so each line stays at least once.
+Lines are cut at sentence ends, so that passages inside a long line, or across the ends of
+lines, are seen too. Overlapping windows of three consecutive pieces (fewer, if those have more
+than 50 words) are hashed. Of the occurrences of a window, the first (by doc_id, then position)
+stays; the pieces that later ones cover are merged into ranges. Ranges of three lines or of 25
+words are removed. Every removed piece has an earlier copy, so each stays at least once.
 """
 
 from __future__ import annotations
@@ -10,31 +12,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm.common import read_table, text_key
+from roomwise.llm.common import let, read_table, text_key
 from roomwise.sources.snapshot import materialize
 
 WINDOW = 3
+# Pieces with more words than this make a window, however few they are.
+LONG = 50
+# Shorter ranges stay unless they reach over WINDOW lines: "J. R. R." is no passage.
+SHORT = 25
+SENTENCE_END = r"(?<=[.!?])(?=\s+\S)|(?<=[。！？])(?=.)"
+
+
+def pieces(text: Column) -> Column:
+    """The sentences of each line: number of the line, whether it opens the line, text with the blanks before it."""
+
+    def cut(line: Column, n: Column) -> Column:
+        return F.transform(
+            F.split(line, SENTENCE_END), lambda s, i: F.struct(n.alias("line"), (i == 0).alias("opens"), s.alias("text"))
+        )
+
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
+
+
+def own_text(piece: Column) -> Column:
+    """A piece's text as it stands at the start of a line."""
+    return F.when(piece["opens"], piece["text"]).otherwise(F.ltrim(piece["text"]))
+
+
+def n_words(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
 def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, key, at and the 96-bit hash (a, b) of every window of consecutive lines."""
-    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    lines = docs.select("doc_id", text_key(F.col("text")).alias("key"), hashes.alias("lines"))
+    """doc_id, key, at, number of pieces and the 96-bit hash (a, b) of every window."""
+    hashes = F.transform(
+        pieces(F.col("text")),
+        lambda p: let(own_text(p), lambda t: F.struct(F.xxhash64(t).alias("hash"), n_words(t).alias("words"))),
+    )
+    parts = docs.select("doc_id", text_key(F.col("text")).alias("key"), hashes.alias("parts"))
 
     def hashed(i: Column) -> Column:
-        part = [F.get("lines", i + k) for k in range(window)]
-        return F.struct(i.alias("at"), F.xxhash64(*part).alias("a"), F.hash(*part).alias("b"))
+        part = [F.get("parts", i + k) for k in range(window)]
+        n, words = F.lit(window), [p["words"] for p in part]
+        for k in reversed(range(1, window)):
+            n = F.when(sum(words[1:k], words[0]) > LONG, k).otherwise(n)
 
-    starts = F.sequence(F.lit(0), F.size("lines") - window)
-    found = lines.filter(F.size("lines") >= window).select(
-        "doc_id", "key", F.explode(F.transform(starts, hashed)).alias("w")
-    )
-    return found.select("doc_id", "key", "w.at", "w.a", "w.b")
+        def found(n: Column) -> Column:
+            own = [F.when(n > k, p["hash"]) for k, p in enumerate(part)]
+            return F.struct(i.alias("at"), n.alias("n"), F.xxhash64(*own).alias("a"), F.hash(*own).alias("b"))
+
+        return let(n, found)
+
+    starts = F.sequence(F.lit(0), F.size("parts") - 1)
+    windows = F.filter(F.transform(starts, hashed), lambda w: w["at"] + w["n"] <= F.size("parts"))
+    found = parts.filter(F.size("parts") > 0).select("doc_id", "key", F.explode(windows).alias("w"))
+    return found.select("doc_id", "key", "w.at", "w.n", "w.a", "w.b")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, key and ``removed``: ranges (first, last) of line numbers from 0, in order, that later
-    occurrences of repeated windows cover. Documents without such lines have no row."""
+    """doc_id, key and ``removed``: ranges (first, last) of numbers of pieces from 0, in order, that later
+    occurrences of repeated windows cover. Documents without such pieces have no row."""
     windows = materialize(line_windows(docs, window), "windows")
     place = F.struct("doc_id", "key", "at")
     repeated = (
@@ -44,47 +81,74 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select("a", "b", "first")
     )
     later = windows.join(repeated, ["a", "b"]).filter(place != F.col("first"))
-    starts = later.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    covered = F.transform(F.collect_set(F.struct("at", "n")), lambda w: F.sequence(w["at"], w["at"] + w["n"] - 1))
+    starts = later.groupBy("doc_id", "key").agg(F.array_sort(F.array_distinct(F.flatten(covered))).alias("at"))
     at, n = F.col("at"), F.size("at")
 
     def far(i: Column, j: Column) -> Column:
-        """Whether windows i and j leave lines between them, or one of them does not exist."""
-        return (i < 0) | (j >= n) | (F.get(at, j) > F.get(at, i) + window)
+        """Whether covered pieces i and j leave others between them, or one of them does not exist."""
+        return (i < 0) | (j >= n) | (F.get(at, j) > F.get(at, i) + 1)
 
     firsts = F.filter(at, lambda _, i: far(i - 1, i))
     lasts = F.filter(at, lambda _, i: far(i, i + 1))
-    ranges = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), (b + window - 1).alias("last")))
+    ranges = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
     return starts.select("doc_id", "key", ranges.alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``row`` (the document's columns, text without the repeated passages) and ``removed`` ranges.
+    """``row`` (the document's columns, text without the repeated passages) and ``removed`` ranges of ``pieces``.
 
-    Texts of fewer than ``window`` lines stay as they are, null texts too. Rows that repeat
-    doc_id and text count as one document, so both keep or lose the same lines; a null doc_id
-    comes first. A text can become empty; its row stays.
+    Null texts stay as they are. Rows that repeat doc_id and text count as one document, so
+    both keep or lose the same pieces; a null doc_id comes first. A text can become empty; its
+    row stays.
     """
     found = repeated_lines(docs, window).select(
         F.col("doc_id").alias("_doc_id"), F.col("key").alias("_key"), "removed"
     )
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
     rows = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("key") == F.col("_key")), "left")
-    lines, removed = F.split("row.text", "\n"), F.col("removed")
-    # What stands before each removed range, and after the last.
-    kept = F.transform(
-        F.sequence(F.lit(0), F.size(removed)),
-        lambda i: F.struct(
-            F.coalesce(F.get(removed, i - 1)["last"] + 1, F.lit(0)).alias("first"),
-            F.coalesce(F.get(removed, i)["first"], F.lit(2**31 - 1)).alias("end"),
-        ),
-    )
-    parts = F.transform(kept, lambda k: F.slice(lines, k["first"] + 1, k["end"] - k["first"]))
-    text = F.when(removed.isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(parts), "\n"))
-    none = F.array().cast("array<struct<first:int,last:int>>")
-    return rows.select(F.col("row").withField("text", text).alias("row"), F.coalesce(removed, none).alias("removed"))
+    kind = "array<struct<first:int,last:int>>"
+
+    def passages(parts: Column) -> Column:
+        """The ranges that are long enough."""
+
+        def enough(r: Column) -> Column:
+            lines = F.get(parts, r["last"])["line"] - F.get(parts, r["first"])["line"] + 1
+            own = F.slice(parts, r["first"] + 1, r["last"] - r["first"] + 1)
+            words = F.aggregate(own, F.lit(0), lambda n, p: n + n_words(own_text(p)))
+            return (lines >= window) | (words >= SHORT)
+
+        return F.filter("removed", enough)
+
+    def rest(parts: Column, removed: Column) -> Column:
+        """What stands before each removed range, and after the last."""
+        kept = F.transform(
+            F.sequence(F.lit(0), F.size(removed)),
+            lambda i: F.struct(
+                F.coalesce(F.get(removed, i - 1)["last"] + 1, F.lit(0)).alias("first"),
+                F.coalesce(F.get(removed, i)["first"], F.lit(2**31 - 1)).alias("end"),
+            ),
+        )
+        return F.flatten(F.transform(kept, lambda k: F.slice(parts, k["first"] + 1, k["end"] - k["first"])))
+
+    def joined(kept: Column) -> Column:
+        def placed(p: Column, i: Column) -> Column:
+            same_line = F.get(kept, i - 1)["line"] == p["line"]
+            return F.when(i == 0, own_text(p)).when(same_line, p["text"]).otherwise(F.concat(F.lit("\n"), own_text(p)))
+
+        return F.array_join(F.transform(kept, placed), "")
+
+    def changed(parts: Column) -> Column:
+        return let(passages(parts), lambda r: F.struct(let(rest(parts, r), joined).alias("text"), r.alias("removed")))
+
+    new = F.when(F.col("removed").isNotNull(), let(pieces(F.col("row.text")), changed))
+    rows = rows.select("row", new.alias("new"))
+    text = F.when(F.size("new.removed") > 0, F.col("new.text")).otherwise(F.col("row.text"))
+    removed = F.coalesce("new.removed", F.array().cast(kind))
+    return rows.select(F.col("row").withField("text", text).alias("row"), removed.alias("removed"))
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with its remaining text and the line ranges that were removed."""
+    """Every document with its remaining text and the ranges of ``pieces`` that were removed."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).select("row.doc_id", "row.text", "removed")

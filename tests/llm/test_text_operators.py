@@ -135,6 +135,20 @@ def test_repeated_passages_stay_once(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_passages_inside_lines(spark):
+    told = " ".join(f"Sentence {i} tells of {i} old ships and their crews at sea." for i in range(6))
+    long = " ".join(f"word{i}" for i in range(60)) + "."
+    texts = [
+        f"{told}\n{long}\nby J. R. R. Miller",
+        f"A new start. {told} A new end.\nlast",
+        f"Own words.  {long}",
+        "a note by J. R. R. Miller",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.row.doc_id: r.row.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "A new start. A new end.\nlast", 2: "Own words.", 3: texts[3]}
+
+
 def test_similar_documents_against_all_pairs(docs, nothing):
     sets = [set(jaccard_join.shingles(t).tolist()) for _, t in TEXTS]
 
