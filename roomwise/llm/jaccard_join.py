@@ -27,10 +27,10 @@ from roomwise.llm.components import connected_components
 from roomwise.sources.snapshot import materialize
 
 WORDS, THRESHOLD = 5, 0.8
-# A pair at the threshold shares no band with probability (1 - 0.8^6)^26 = 0.0004.
-BANDS, ROWS = 26, 6
+# A pair at the threshold shares no band with probability (1 - 0.8^5)^29, which is below TOLERANCE.
+BANDS, ROWS = 29, 5
 # Values compared at a time, and the probability of a link at which a pair is given up.
-STEP, TOLERANCE = 26, 1e-5
+STEP, TOLERANCE = 29, 1e-5
 # Classes of a bucket that are at least this alike to its least node join that node's family.
 FAMILY = 0.5
 # Classes of a bucket that one task compares with as many others.

@@ -188,6 +188,11 @@ def test_copies_in_a_bucket_of_unlike_documents(spark, monkeypatch, bucket):
     assert all(found[i] == found[i + 1000] for i in range(150)) and len(set(found.values())) > 100
 
 
+def test_bands_miss_no_more_than_the_tolerance():
+    missed = (1 - jaccard_join.THRESHOLD**jaccard_join.ROWS) ** jaccard_join.BANDS
+    assert missed <= jaccard_join.TOLERANCE and jaccard_join.FEWEST[-1][0] == jaccard_join.BANDS * jaccard_join.ROWS
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a bigint, b bigint")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
