@@ -3,6 +3,7 @@
 from roomwise.functions.columns import (
     clean_id,
     clean_id_list,
+    digits,
     half_up,
     in_range,
     iso_week,
@@ -21,6 +22,7 @@ from roomwise.functions.columns import (
 __all__ = [
     "clean_id",
     "clean_id_list",
+    "digits",
     "half_up",
     "in_range",
     "iso_week",

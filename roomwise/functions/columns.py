@@ -33,6 +33,11 @@ def name_key(c: Column | str) -> Column:
     return F.lower(F.translate(F.regexp_replace(_col(c), r"\p{M}+|\s+$", ""), ACCENTED, PLAIN))
 
 
+def digits(c: Column | str) -> Column:
+    """Only the digits of a text."""
+    return F.regexp_replace(_col(c), "[^0-9]", "")
+
+
 def clean_id(c: Column | str) -> Column:
     """Typed national ID with every non-digit deleted; null unless 7 or 8 digits remain."""
     digits = F.regexp_replace(_col(c), "[^0-9]", "")

@@ -58,10 +58,10 @@ def _repeats(df: DataFrame, table: str, rule: str, key: list[F.Column], names: l
     return g.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v")).select(*_row(table, rule, names, F.col("v")))
 
 
-def _row_rules(table: str, df: DataFrame) -> DataFrame:
-    """not_null, check, enum and length rules of one table in a single scan."""
+def row_rules(table: str, columns: list[str]) -> list[tuple[str, list[str], F.Column]]:
+    """The not_null, check, enum and length rules of a table: kind, columns, and whether a row breaks it."""
     flags: list[tuple[str, list[str], F.Column]] = []
-    for c in df.columns:
+    for c in columns:
         flags.append(("not_null", [c], F.col(c).isNull()))
     if table == "room":
         flags.append(("check", ["capacity"], F.col("capacity") <= 0))
@@ -75,6 +75,12 @@ def _row_rules(table: str, df: DataFrame) -> DataFrame:
             flags.append(("enum", [c], F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
     for c, n in MAX_LENGTHS.get(table, {}).items():
         flags.append(("length", [c], F.length(c) > n))
+    return flags
+
+
+def _broken_rules(table: str, df: DataFrame) -> DataFrame:
+    """Violations of a table's :func:`row_rules`, counted in a single scan."""
+    flags = row_rules(table, df.columns)
     agg = df.agg(*[F.count_if(F.coalesce(f, F.lit(False))).alias(f"_{i}") for i, (_, _, f) in enumerate(flags)])
     rows = F.array(
         *[
@@ -92,7 +98,7 @@ def _row_rules(table: str, df: DataFrame) -> DataFrame:
 
 def check_constraints(t: Tables) -> DataFrame:
     """Every key, uniqueness, reference, not-null, check, enum and length violation."""
-    frames = dict(t.items())
+    frames = {table: getattr(t, table) for table in TABLES}
     parts: list[DataFrame] = []
     for table, key in PRIMARY_KEYS.items():
         parts.append(_repeats(frames[table], table, "primary_key", [F.col(k) for k in key], key))
@@ -110,7 +116,7 @@ def check_constraints(t: Tables) -> DataFrame:
         n = src.join(target, cols, "left_anti").agg(F.count("*").alias("v"))
         parts.append(n.select(*_row(table, "foreign_key", cols, F.col("v"))))
     for table in TABLES:
-        parts.append(_row_rules(table, frames[table]))
+        parts.append(_broken_rules(table, frames[table]))
     return reduce(DataFrame.unionByName, parts).filter(F.col("violations") > 0)
 
 

@@ -8,7 +8,9 @@ return the decision table read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -292,11 +294,11 @@ delete_sanctions = _maintain(maintenance.delete_sanctions, "sanction")
 def purge_people(
     spark: SparkSession,
     source: str,
-    people: DataFrame,
+    people: DataFrame | None = None,
     days: DataFrame | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Erase people; publish booking, booking_member and sanction together; return counts."""
+    """Erase people, or the empty bookings of some days; publish booking, booking_member and sanction together; return counts."""
     from roomwise.sources import new_run_dir, publish_snapshot
 
     configure(spark)
@@ -331,6 +333,21 @@ def load_tables(spark: SparkSession, source: str, fmt: str = "parquet", target:
     return spark.read.json(f"{target}/_manifest", schema="table_name STRING, rows BIGINT")
 
 
+def import_exports(
+    spark: SparkSession, exports: str | Mapping[str, DataFrame], now: dt.datetime | None = None, target: str | None = None
+) -> DataFrame:
+    """Import the booking database's own exports, a folder or frames by table name; returns the outcomes.
+
+    See :mod:`roomwise.plans.importing`.
+    """
+    from roomwise.plans import importing
+    from roomwise.sources.exports import read_exports
+
+    configure(spark)
+    frames = read_exports(spark, exports) if isinstance(exports, str) else exports
+    return importing.import_exports(spark, frames, now or dt.datetime.now().replace(microsecond=0), target)
+
+
 def check_constraints(spark: SparkSession, source: str) -> DataFrame:
     """Every key, reference, not-null, check, enum and length violation of the model."""
     from roomwise.operators.quality import check_constraints as check
@@ -359,8 +376,6 @@ def append_rows(
     spark: SparkSession, source: str, now=None, target: str | None = None
 ) -> DataFrame:
     """Write booking_member and booking with defaults filled; return the members."""
-    import datetime as dt
-
     from roomwise.sources import bulk, new_run_dir, publish_snapshot
 
     configure(spark)
@@ -400,11 +415,16 @@ def migrate_person_keys(spark: SparkSession, source: str, target: str | None = N
 def evolve_participants(
     spark: SparkSession, source: str, admin_ids=(), target: str | None = None
 ) -> DataFrame:
-    """Bring participant rows to the current schema and publish the evolved table."""
-    from roomwise.sources import new_run_dir, publish_snapshot
+    """Bring participant rows to the current schema and publish the evolved table.
+
+    Exports made before the type and admin columns existed may lack them.
+    """
+    from roomwise.model import Tables
+    from roomwise.sources import new_run_dir, publish_snapshot, read_table
 
     configure(spark)
-    evolved = cleansing.evolve_participants(read_tables(spark, source), admin_ids)
+    stored = read_table(spark, source, "participant", optional=("person_type", "is_admin"))
+    evolved = cleansing.evolve_participants(Tables(participant=stored), admin_ids)
     out = publish_snapshot(
         spark, {"participant": evolved}, target or new_run_dir(spark, "evolve_participants")
     )

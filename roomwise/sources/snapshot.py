@@ -54,25 +54,38 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def publish_snapshot(
-    spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False
-) -> dict[str, DataFrame]:
-    """Write every frame under ``target/<name>``, then the manifest; return the frames read back.
+class Publication:
+    """A snapshot that is written table by table; :meth:`commit` makes it readable as a whole.
 
     ``overwrite`` lets a retried streaming batch rewrite its own version folder.
     """
-    mode = "overwrite" if overwrite else "errorifexists"
-    counts = []
-    out = {}
-    for name, df in frames.items():
-        path = os.path.join(target, name)
-        df.write.mode(mode).parquet(path)
-        back = spark.read.parquet(path)
-        out[name] = back
-        counts.append((name, back.count()))
-    spark.createDataFrame(counts, "table_name STRING, rows BIGINT").coalesce(1).write.mode(
-        mode
-    ).json(os.path.join(target, MANIFEST))
+
+    def __init__(self, spark: SparkSession, target: str, overwrite: bool = False):
+        self.spark, self.target = spark, target
+        self.mode = "overwrite" if overwrite else "errorifexists"
+        self.rows: dict[str, int] = {}
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table and return it read back."""
+        path = os.path.join(self.target, name)
+        df.write.mode(self.mode).parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)
+        self.rows[name] = back.count()
+        return back
+
+    def commit(self) -> None:
+        """Write the manifest, without which readers refuse the snapshot."""
+        counts = self.spark.createDataFrame(list(self.rows.items()), "table_name STRING, rows BIGINT")
+        counts.coalesce(1).write.mode(self.mode).json(os.path.join(self.target, MANIFEST))
+
+
+def publish_snapshot(
+    spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False
+) -> dict[str, DataFrame]:
+    """Write every frame under ``target/<name>``, then the manifest; return the frames read back."""
+    published = Publication(spark, target, overwrite)
+    out = {name: published.add(name, df) for name, df in frames.items()}
+    published.commit()
     return out
 
 

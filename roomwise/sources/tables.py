@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomwise.model import SCHEMAS, TABLE_NAMES, Tables, schema_of
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored file's columns or types differ from the declared schema."""
@@ -24,7 +28,7 @@ def _same_shape(found: StructType, declared: StructType) -> bool:
     return True
 
 
-def _load(reader: DataFrameReader, source: str, name: str, fmt: str) -> DataFrame:
+def open_table(reader: DataFrameReader, source: str, name: str, fmt: str) -> DataFrame:
     """Read ``<name>.<fmt>``, or else the folder ``<name>`` of a published snapshot."""
     try:
         return reader.format(fmt).load(os.path.join(source, f"{name}.{fmt}"))
@@ -35,10 +39,17 @@ def _load(reader: DataFrameReader, source: str, name: str, fmt: str) -> DataFram
 
 
 def read_table(
-    spark: SparkSession, source: str, name: str, fmt: str = "parquet", check: bool = True
+    spark: SparkSession,
+    source: str,
+    name: str,
+    fmt: str = "parquet",
+    check: bool = True,
+    optional: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read one table with its declared schema.
 
+    ``optional`` columns may be missing from a Parquet table; they are then null.
+
     Parquet files carry their own schema, which is compared with the declaration
     (names, order and types) from the footer alone, before any data is read.
     CSV and JSON are parsed with the declared schema in FAILFAST mode; a CSV header must
@@ -46,7 +57,11 @@ def read_table(
     """
     declared = schema_of(name)
     if fmt == "parquet":
-        df = _load(spark.read, source, name, fmt)
+        df = open_table(spark.read, source, name, fmt)
+        lacking = [c for c in optional if c not in df.columns]
+        if lacking:
+            df = df.select("*", *[F.lit(None).cast(declared[c].dataType).alias(c) for c in lacking])
+            df = df.select(*[c for c in declared.names if c in df.columns], *set(df.columns) - set(declared.names))
         if check and not _same_shape(df.schema, declared):
             raise SchemaMismatch(
                 f"{name}: found {df.schema.simpleString()}, declared {declared.simpleString()}"
@@ -56,7 +71,7 @@ def read_table(
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
     if fmt in ("csv", "json"):
-        return _load(reader, source, name, fmt)
+        return open_table(reader, source, name, fmt)
     raise ValueError(f"unknown format {fmt}")
 
 
@@ -106,12 +121,26 @@ def load_tables(
 
 
 def load_all(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Every table read and schema-checked now; fails before returning on any mismatch."""
-    return {name: read_table(spark, source, name, fmt) for name in TABLE_NAMES}
-
+    """Every table read and schema-checked now; fails before returning on any mismatch.
 
-def declared_ddl(name: str) -> str:
-    return SCHEMAS[name]
+    A Parquet table's schema comes from one of its files. Here the footers of the others are
+    compared too, so that a file without a column is not read as one with nulls.
+    """
+    frames = {name: read_table(spark, source, name, fmt) for name in TABLE_NAMES}
+    if fmt == "parquet":
+        files = [(name, file) for name, df in frames.items() for file in _other_files(df)]
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            schemas = pool.map(lambda f: spark.read.parquet(f[1]).schema, files)
+            for (name, file), found in zip(files, schemas, strict=True):
+                if not _same_shape(found, schema_of(name)):
+                    raise SchemaMismatch(f"{file}: found {found.simpleString()}, declared {SCHEMAS[name]}")
+    return frames
+
+
+def _other_files(df: DataFrame) -> list[str]:
+    """The files of a table that has more than one."""
+    files = df.inputFiles()
+    return files if len(files) > 1 else []
 
 
 # Rows per table, as a reference for the typed load (DuckDB).

@@ -327,3 +327,53 @@ def test_purge_removes_emptied_bookings_only(spark):
     counts, new = maintenance.purge_people(t, people)
     assert dict((r[0], r[1]) for r in counts.collect()) == {"booking_member": 2, "booking": 1, "sanction": 1}
     assert sorted(r["booking_id"] for r in new.booking.collect()) == [1, 3, 4, 5]
+
+
+def test_purge_by_days_alone_removes_bookings_without_members(spark):
+    t = report_fixture(spark)
+    days = spark.createDataFrame([(D(2025, 1, 2),), (D(2025, 1, 3),)], "day DATE")
+    counts, new = maintenance.purge_people(t, days=days)
+    assert dict((r[0], r[1]) for r in counts.collect()) == {"booking_member": 0, "booking": 1, "sanction": 0}
+    assert sorted(r["booking_id"] for r in new.booking.collect()) == [1, 2, 4, 5]
+    assert (new.booking_member.count(), new.sanction.count()) == (6, 2)
+    counts, new = maintenance.purge_people(t)
+    assert [r[1] for r in counts.collect()] == [0, 0, 0]
+    assert new.booking.count() == 5
+
+
+def test_slot_changes_see_the_ones_before(spark):
+    t = tables(spark, slot=[(1, "08:00:00", "09:00:00"), (2, "09:00:00", "10:00:00"), (3, "bad", None)])
+    changes = [
+        (1, 1, "11:00:00", "12:00:00"),  # leaves 08:00
+        (2, 2, "11:00:00", "12:00:00"),  # taken by the change before
+        (3, 3, "08:00:00", "09:00:00"),  # free since the first change
+        (4, 1, "08:00:00", "09:00:00"),  # cannot go back
+        (5, 9, "14:00:00", "15:00:00"),
+        (6, 9, "08:00:00", "09:00:00"),
+        (7, 2, "14:00:00", "16:00:00"),
+        (8, 1, "11:00:00", "12:00:00"),  # its own time now
+    ]
+    batch = spark.createDataFrame(changes, "seq BIGINT, slot_id INT, start_time STRING, end_time STRING")
+    decisions, new = maintenance.update_slots(t, batch)
+    found = [r["decision"] for r in decisions.orderBy("seq").collect()]
+    assert found == ["updated", "overlap", "updated", "overlap", "not_found", "overlap", "not_one_hour", "updated"]
+    assert sorted(tuple(r) for r in new.collect()) == [
+        (1, "11:00:00", "12:00:00"), (2, "09:00:00", "10:00:00"), (3, "08:00:00", "09:00:00")
+    ]
+
+
+def test_refused_participant_change_takes_no_email(spark):
+    t = report_fixture(spark)
+    changes = [
+        (1, P1, "7", "Uno", "free@example.org", "student"),  # refused for its name
+        (2, P2, "Bea", "Dos", "FREE@example.org", "student"),
+        (3, P3, "Ciro", "Tres", "free@example.org", "teacher"),
+        (4, P2, "Bea", "Dos", "free@example.org", "teacher"),  # her own address again
+        (5, P4, "Dora", "Cuatro", "p1@example.org", "postgrad"),
+    ]
+    kinds = "seq BIGINT, person_id STRING, first_name STRING, last_name STRING, email STRING, person_type STRING"
+    decisions, new = maintenance.update_participants(t, spark.createDataFrame(changes, kinds))
+    found = [r["decision"] for r in decisions.orderBy("seq").collect()]
+    assert found[1:] == ["updated", "email_taken", "updated", "email_taken"]
+    assert found[0] not in ("updated", "email_taken")
+    assert new.groupBy("email").count().filter("count > 1").count() == 0
