@@ -10,6 +10,14 @@ from roomwise.model import Tables
 from roomwise.sources.snapshot import materialize
 
 
+# Stand in for a missing value of a type that an empty text cannot be cast to.
+_EARLIEST = {
+    **dict.fromkeys(("byte", "short", "integer", "long", "float", "double", "decimal"), "0"),
+    **dict.fromkeys(("date", "timestamp", "timestamp_ntz"), "1970-01-01"),
+    "boolean": "false",
+}
+
+
 def members(t: Tables) -> DataFrame:
     """booking_member with repeated identical rows counted once."""
     return t.booking_member.dropDuplicates(["booking_id", "person_id"])
@@ -56,28 +64,27 @@ def prefix_sums(
     and chunk), plus the total of all earlier chunks of the key (a window over one row
     per key and chunk). Rows with a null key share it with each other.
     """
-    chunk = F.floor(F.col(order) / F.lit(span)).alias("_chunk")
-    d = df.select("*", chunk, *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    d = d.select(
+    # Keys without nulls, and which of them were null, serve the windows and the join alike, so
+    # that the rows are shuffled once.
+    kinds = {k: df.schema[k].dataType for k in keys}
+    own = {f"_k{i}": F.coalesce(k, F.lit(_EARLIEST.get(t.typeName(), "")).cast(t)) for i, (k, t) in enumerate(kinds.items())}
+    nulls = F.concat(*[F.isnull(k).cast("int").cast("string") for k in keys])
+    d = df.withColumns({**own, "_nulls": nulls, "_chunk": F.floor(F.col(order) / F.lit(span))})
+    d = d.select("*", *[v.cast("long").alias(f"_v_{n}") for n, v in values.items()])
+    group = [*own, "_nulls"]
+    inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = d.select(
         "*", *[F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)).alias(f"_in_{n}") for n in values]
     )
-    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = within.groupBy(*group, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        *keys,
+        *group,
         "_chunk",
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_b_{n}") for n in values],
     )
-    # Joined null-safely, as windows take null keys for a group too.
-    totals = totals.withColumnsRenamed({k: f"_k_{k}" for k in [*keys, "_chunk"]})
-    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, "_chunk"]]
-    d = d.join(totals, same).drop(*[f"_k_{k}" for k in [*keys, "_chunk"]])
-    out = d.select("*", *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
-    helpers = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "b")]
-    return out.drop(*helpers)
+    out = within.join(totals, [*group, "_chunk"])
+    return out.select(*df.columns, *[(F.col(f"_in_{n}") + F.col(f"_b_{n}")).alias(n) for n in values])
 
 
 def number_rows(df: DataFrame, order: str, column: str = "_n") -> DataFrame:

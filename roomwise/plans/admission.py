@@ -18,7 +18,10 @@ repeated distributed passes instead of one sequential scan:
   upper bound is accepted for certain, the rest wait for the next pass.
 
 The earliest undecided request always sees equal bounds, so each pass decides at
-least one request; in practice almost all are decided in the first few. The usage
+least one request, and the first decides almost all. Requests that still wait for each
+other are chains: each group that shares slots, days or weeks is decided in order by
+one task (see :func:`settle_chains`). Only a group too large for that is left to
+further passes, which cut it up. The usage
 sums are prefix sums per slot, per (person, day, room) and per (person, week),
 computed in request-id chunks so that even a key holding a large share of all
 requests is spread over many tasks. Once the accepted set is
@@ -27,13 +30,18 @@ final, every rejected request gets its first failing rule from the exact usage.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomwise.functions import iso_week
 from roomwise.model import OCCUPYING, Policy, Tables
+from roomwise.operators.components import connected_components
 from roomwise.operators.common import number_rows, prefix_sums
 from roomwise.operators.checks import (
     check_eligibility,
@@ -47,6 +55,9 @@ from roomwise.sources.snapshot import materialize
 
 SLOT_KEY = ["room", "building", "day", "slot_id"]
 
+# A group with more events than this does not go to one task.
+GROUP_EVENTS = 200_000
+
 # Reasons decided by the stored tables alone, in order of precedence.
 STATELESS_REASONS = (
     "invalid_members",
@@ -177,7 +188,9 @@ def admit(
     # rows, broadcast by the planner), so the stored bookings are pruned first.
     weeks = cand.select(F.col("week").alias("_week")).distinct()
     in_weeks = t.booking.join(weeks, iso_week("day") == F.col("_week"), "left_semi")
-    usage = t.with_(booking=in_weeks)
+    asked = in_weeks.select("booking_id")
+    seated = t.booking_member.join(asked, "booking_id", "left_semi").dropDuplicates(["booking_id", "person_id"])
+    usage = t.with_(booking=in_weeks, booking_member=_cut(seated))
     rows = rows.join(_base_daily(usage, policy), dkey, "left").join(
         weekly_usage(usage), ["person_id", "week"], "left"
     ).select(
@@ -271,6 +284,44 @@ def admit(
             .alias("reason"),
         )
 
+    def changed(state: DataFrame, verdict: DataFrame) -> DataFrame:
+        """``state`` with the undecided requests as ``verdict`` (request_id, fail, pass) has them."""
+        return _cut(
+            state.join(verdict.select("request_id", "fail", "pass"), "request_id", "left").select(
+                "request_id",
+                F.when(F.col("state") != "U", F.col("state"))
+                .when(F.col("fail"), F.lit("R"))
+                .when(F.col("pass"), F.lit("A"))
+                .otherwise(F.lit("U"))
+                .alias("state"),
+            )
+        )
+
+    def events(state: DataFrame) -> DataFrame:
+        """What accepted and undecided requests add to every key that an undecided one depends on.
+
+        ``room_left`` is what the key still holds before any request: seconds, bookings, or the slot.
+        """
+        alive = state.filter(F.col("state") != "R")
+        kinds = {
+            "day": (rows, dkey, "add_secs", F.lit(limit_s) - F.col("base_secs"), F.col("secs")),
+            "week": (rows, wkey, "add_week", F.lit(limit_w) - F.col("base_week"), F.lit(1)),
+            "slot": (slots.withColumn("checks", F.lit(True)), SLOT_KEY, None, F.when(F.col("slot_base"), 0).otherwise(1), F.lit(1)),
+        }
+        found = []
+        for kind, (df, keys, adds, left, needs) in kinds.items():
+            own = df.join(alive, "request_id").select(
+                "request_id",
+                "state",
+                F.to_json(F.struct(F.lit(kind).alias("kind"), *keys)).alias("key"),
+                "checks",
+                (F.lit(1) if adds is None else F.col(adds)).cast("long").alias("adds"),
+                left.cast("long").alias("room_left"),
+                needs.cast("long").alias("needs"),
+            )
+            found.append(own.join(own.filter("state = 'U'").select("key").distinct(), "key", "left_semi"))
+        return reduce(DataFrame.unionByName, found)
+
     state = _cut(cand.select("request_id", F.lit("U").alias("state")))
     rounds, trace = 0, []
     while True:
@@ -281,17 +332,10 @@ def admit(
         if max_passes is not None and rounds >= max_passes:
             raise RuntimeError(f"{undecided} requests still undecided after {rounds} passes")
         rounds += 1
-        verdict = judge(state, final=False)
-        state = _cut(
-            state.join(verdict.select("request_id", "fail", "pass"), "request_id", "left").select(
-                "request_id",
-                F.when(F.col("state") != "U", F.col("state"))
-                .when(F.col("fail"), F.lit("R"))
-                .when(F.col("pass"), F.lit("A"))
-                .otherwise(F.lit("U"))
-                .alias("state"),
-            )
-        )
+        if rounds % 2 == 0:
+            state = changed(state, settle_chains(events(state), GROUP_EVENTS))
+        else:
+            state = changed(state, judge(state, final=False))
 
     final = judge(state, final=True).select("request_id", F.col("reason").alias("stateful_reason"))
     accepted = state.filter(F.col("state") == "A").select("request_id")
@@ -321,6 +365,45 @@ def admit(
     return Admission(decisions, bookings, new_members, rejects, rounds, trace)
 
 
+def settle_chains(events: DataFrame, most: int) -> DataFrame:
+    """Decide undecided requests that depend on each other, group by group, each in request_id order.
+
+    ``events`` (request_id, state, key, checks, adds, room_left, needs) holds what every accepted
+    and undecided request adds to the keys it touches. Undecided requests that share a key are in
+    one group. Returns request_id, fail and pass; groups of more than ``most`` events are left out.
+    """
+    events = _cut(events)
+    waiting = events.filter("state = 'U'")
+    first = waiting.groupBy("key").agg(F.min("request_id").alias("first"))
+    edges = waiting.join(first, "key").select(F.col("request_id").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(edges)
+    keys = first.join(groups, F.col("first") == F.col("node"), "left")
+    keys = keys.select("key", F.coalesce("component", "first").alias("component"))
+    grouped = _cut(events.join(keys, "key"))
+    fitting = grouped.groupBy("component").count().filter(F.col("count") <= most).select("component")
+
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        used: dict[str, int] = defaultdict(int)
+        decided = []
+        for request, own in groupby(rows.sort_values("request_id").itertuples(index=False), lambda r: r.request_id):
+            own = list(own)
+            fits = own[0].state == "A" or all(
+                used[r.key] + r.needs <= r.room_left for r in own if r.checks
+            )
+            if fits:
+                for r in own:
+                    used[r.key] += r.adds
+            if own[0].state == "U":
+                decided.append((request, not fits, fits))
+        return pd.DataFrame(decided, columns=["request_id", "fail", "pass"])
+
+    return (
+        grouped.join(fitting, "component")
+        .groupBy("component")
+        .applyInPandas(decide, "request_id long, fail boolean, pass boolean")
+    )
+
+
 def accepted_rows(decisions: DataFrame, cand: DataFrame) -> tuple[DataFrame, DataFrame]:
     """booking and booking_member rows of accepted requests.
 

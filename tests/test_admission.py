@@ -1,12 +1,15 @@
 """The distributed admission job agrees with a one-at-a-time model."""
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
 import sequential_admission as seq
+from builders import D, hourly_slots, tables
 from conftest import data_dir
+from roomwise.plans import admission
 from roomwise.plans.admission import admit
 from roomwise.sources import load_tables
 
@@ -38,3 +41,37 @@ def test_matches_sequential_model(spark, sf, span):
     accepted = sum(1 for d, _ in want.values() if d == "accepted")
     assert res.bookings.count() == accepted
     assert res.rejects.count() == len(want) - accepted
+
+
+def test_chain_of_requests_takes_few_passes(spark):
+    """Fifty requests that each hang on the one before: made up so that no pass alone can settle them.
+
+    Two friends ask for one slot each time, and every second request would break the quota of a
+    person who is in the one before.
+    """
+    monday, people = D(2025, 11, 3), [f"{10000000 + i}" for i in range(60)]
+    t = tables(
+        spark,
+        building=[("North", "1 North St", "N")],
+        room=[(f"R{i}", "North", 4, "open") for i in range(60)],
+        slot=hourly_slots(),
+        participant=[(p, "Ana", "Uno", f"{p}@example.org", "student", False) for p in people],
+        booking=[(i, f"R{i}", "North", monday, 1, "active") for i in range(2)]
+        + [(100 + 2 * i + k, f"R{i}", "North", monday + dt.timedelta(1), 2 + k, "active") for i in range(50) for k in range(2)],
+        booking_member=[(people[i], 100 + 2 * i + k, None, False) for i in range(50) for k in range(2)],
+        booking_request=[
+            (i, dt.datetime(2025, 10, 1), f"R{i}", "North", monday + dt.timedelta(2), 5, f"{people[i]},{people[i + 1]}", None)
+            for i in range(49)
+        ],
+    )
+    found = admit(t)
+    want = ["accepted" if i % 2 == 0 else "weekly_limit" for i in range(49)]
+    assert [r["decision"] for r in found.decisions.orderBy("request_id").collect()] == want
+    assert found.rounds <= 4
+
+
+def test_groups_too_large_for_a_task_are_left_to_passes(spark, monkeypatch):
+    monkeypatch.setattr(admission, "GROUP_EVENTS", 0)
+    folder = data_dir("sf0.001")
+    found = {r["request_id"]: r["decision"] for r in admit(load_tables(spark, folder)).decisions.collect()}
+    assert found == {i: d for i, (d, _) in seq.admit(python_rows(folder)).items()}
