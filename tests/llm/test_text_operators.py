@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from roomwise.llm import (
     bpe,
     common,
-    components,
     exact_dedup,
     fingerprints,
     jaccard_join,
@@ -26,6 +25,7 @@ from roomwise.llm import (
     toxicity,
     url_filter,
 )
+from roomwise.operators import components
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS)
