@@ -1,10 +1,10 @@
 """Removing passages that stand elsewhere in the corpus already.
 
-Lines are cut at sentence ends, so that passages inside a long line, or across the ends of
-lines, are seen too. Overlapping windows of three consecutive pieces (fewer, if those have more
-than 50 words) are hashed. Of the occurrences of a window, the first (by doc_id, then position)
-stays; the pieces that later ones cover are merged into ranges. Ranges of three lines or of 25
-words are removed. Every removed piece has an earlier copy, so each stays at least once.
+Overlapping windows of three consecutive lines are hashed. Lines of more than 50 words are cut at
+sentence ends first, so that passages inside them are seen too, and one or two pieces with more
+than 50 words make a window as well. Of the occurrences of a window, the first (by doc_id, then
+position) stays; the pieces that later ones cover are merged into ranges. Ranges of three lines or
+of 25 words are removed. Every removed piece has an earlier copy, so each stays at least once.
 """
 
 from __future__ import annotations
@@ -12,28 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm.common import let, read_table, text_key
+from roomwise.llm.common import let, read_table
 from roomwise.sources.snapshot import materialize
 
 WINDOW = 3
-# Pieces with more words than this make a window, however few they are.
+# Lines with more words than this are cut; pieces with more make a window, however few they are.
 LONG = 50
 # Shorter ranges stay unless they reach over WINDOW lines: "J. R. R." is no passage.
 SHORT = 25
 SENTENCE_END = r"(?<=[.!?])(?=\s+\S)|(?<=[。！？])(?=.)"
 
 
+def cut_line(line: Column) -> Column:
+    """A line as one piece, or the sentences of a long one."""
+    return F.when(n_words(line) > LONG, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+
+
 def pieces(text: Column) -> Column:
-    """The sentences of each line: number of the line, whether it opens the line, text with the blanks before it."""
+    """The pieces of each line: number of the line, whether it opens the line, text with the blanks before it."""
 
     def cut(line: Column, n: Column) -> Column:
         return F.transform(
-            F.split(line, SENTENCE_END), lambda s, i: F.struct(n.alias("line"), (i == 0).alias("opens"), s.alias("text"))
+            cut_line(line), lambda s, i: F.struct(n.alias("line"), (i == 0).alias("opens"), s.alias("text"))
         )
 
     return F.flatten(F.transform(F.split(text, "\n"), cut))
 
 
+def short_key(text: Column) -> Column:
+    """Tells texts of one doc_id apart where ids repeat. It is stored with every window, so it is small."""
+    return F.hash(F.coalesce(text, F.lit("")))
+
+
 def own_text(piece: Column) -> Column:
     """A piece's text as it stands at the start of a line."""
     return F.when(piece["opens"], piece["text"]).otherwise(F.ltrim(piece["text"]))
@@ -45,42 +55,49 @@ def n_words(text: Column) -> Column:
 
 def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, key, at, number of pieces and the 96-bit hash (a, b) of every window."""
-    hashes = F.transform(
-        pieces(F.col("text")),
-        lambda p: let(own_text(p), lambda t: F.struct(F.xxhash64(t).alias("hash"), n_words(t).alias("words"))),
-    )
-    parts = docs.select("doc_id", text_key(F.col("text")).alias("key"), hashes.alias("parts"))
 
-    def hashed(i: Column) -> Column:
-        part = [F.get("parts", i + k) for k in range(window)]
-        n, words = F.lit(window), [p["words"] for p in part]
-        for k in reversed(range(1, window)):
-            n = F.when(sum(words[1:k], words[0]) > LONG, k).otherwise(n)
+    def mark(text: Column) -> Column:
+        return F.struct(F.xxhash64(text).alias("hash"), n_words(text).alias("words"))
 
-        def found(n: Column) -> Column:
-            own = [F.when(n > k, p["hash"]) for k, p in enumerate(part)]
-            return F.struct(i.alias("at"), n.alias("n"), F.xxhash64(*own).alias("a"), F.hash(*own).alias("b"))
+    def marks(line: Column) -> Column:
+        return F.transform(cut_line(line), lambda s, i: mark(F.when(i == 0, s).otherwise(F.ltrim(s))))
 
-        return let(n, found)
+    parts = docs.select(
+        "doc_id",
+        short_key(F.col("text")).alias("key"),
+        F.flatten(F.transform(F.split("text", "\n"), marks)).alias("parts"),
+    )
+    # Each piece beside its followers, so that windows are hashed row by row.
+    beside = F.arrays_zip(*[F.slice("parts", k + 1, 2**31 - 1) for k in range(window)])
+    starts = parts.select("doc_id", "key", F.posexplode(beside).alias("at", "w"))
+    part = [F.col("w")[str(k)] for k in range(window)]
+
+    def hashed(n: int) -> Column:
+        own = [p["hash"] for p in part[:n]]
+        return F.struct(F.lit(n).alias("n"), F.xxhash64(*own).alias("a"), F.hash(*own).alias("b"))
 
-    starts = F.sequence(F.lit(0), F.size("parts") - 1)
-    windows = F.filter(F.transform(starts, hashed), lambda w: w["at"] + w["n"] <= F.size("parts"))
-    found = parts.filter(F.size("parts") > 0).select("doc_id", "key", F.explode(windows).alias("w"))
-    return found.select("doc_id", "key", "w.at", "w.n", "w.a", "w.b")
+    short = F.lit(None)
+    for n in reversed(range(1, window)):
+        words = sum((p["words"] for p in part[1:n]), part[0]["words"])
+        short = F.when(words > LONG, hashed(n)).otherwise(short)
+    whole = F.when(part[-1].isNotNull(), hashed(window))
+    found = starts.select("doc_id", "key", "at", F.explode(F.array(whole, short)).alias("w"))
+    return found.filter("w is not null").select("doc_id", "key", "at", "w.n", "w.a", "w.b")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, key and ``removed``: ranges (first, last) of numbers of pieces from 0, in order, that later
-    occurrences of repeated windows cover. Documents without such pieces have no row."""
+    occurrences of repeated windows cover. Documents without such pieces have no row.
+
+    What the joins look up is written before them, so that a passage that very many documents share
+    is split over tasks.
+    """
     windows = materialize(line_windows(docs, window), "windows")
+    often = materialize(windows.groupBy("a").count().filter("count > 1").select("a"), "repeated")
+    repeats = materialize(windows.join(often, "a"), "repeats")
     place = F.struct("doc_id", "key", "at")
-    repeated = (
-        windows.groupBy("a", "b")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter(F.col("first") != F.col("last"))
-        .select("a", "b", "first")
-    )
-    later = windows.join(repeated, ["a", "b"]).filter(place != F.col("first"))
+    repeated = materialize(repeats.groupBy("a", "b").agg(F.min(place).alias("first")), "first")
+    later = repeats.join(repeated, ["a", "b"]).filter(place != F.col("first"))
     covered = F.transform(F.collect_set(F.struct("at", "n")), lambda w: F.sequence(w["at"], w["at"] + w["n"] - 1))
     starts = later.groupBy("doc_id", "key").agg(F.array_sort(F.array_distinct(F.flatten(covered))).alias("at"))
     at, n = F.col("at"), F.size("at")
@@ -105,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = repeated_lines(docs, window).select(
         F.col("doc_id").alias("_doc_id"), F.col("key").alias("_key"), "removed"
     )
-    rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), short_key(F.col("text")).alias("key"))
     rows = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("key") == F.col("_key")), "left")
     kind = "array<struct<first:int,last:int>>"
 

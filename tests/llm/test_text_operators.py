@@ -286,3 +286,23 @@ def test_models_without_labels(spark, docs, nothing):
 def test_held_out_follows_the_checksum(spark):
     rows = spark.range(50).select("id", common.held_out(F.col("id")).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 5 == 0) for r in rows)
+
+
+def test_no_repeated_window_of_three_lines_stays(spark):
+    """Every three lines that an earlier document has are gone, however long each line is."""
+    long = " ".join(f"word{i}" for i in range(70))
+    lines = ["a b c", long, "d", "e f. G h.", f"{long}. Then {long}", "i", "j", ""]
+    texts = ["\n".join(lines[(i * k) % len(lines)] + str(i % 3) for k in range(1, 9)) for i in range(40)]
+    texts += ["\n".join([long, "b", "c"]), "\n".join(["own", long, "b", "c"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.row.doc_id: r.row.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        own = text.split("\n")
+        windows = [tuple(own[k : k + 3]) for k in range(len(own) - 2)]
+        left = Counter(found[i].split("\n"))
+        for k, w in enumerate(windows):
+            if w in seen or w in windows[:k]:
+                assert any(left[line] < own.count(line) for line in w), (i, w)
+        seen.update(windows)
+    assert found[41] == "own"
