@@ -61,7 +61,7 @@ class Codec:
         def own(token: str) -> str:
             return token[: -len(suffix)] + END if token.endswith(suffix) else token
 
-        self.ids = {own(t): i for t, i in model["vocab"].items()}
+        self.ids = {own(t): self.packed(i) for t, i in model["vocab"].items()}
         self.shown = {i: t for t, i in model["vocab"].items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(own(a), own(b)): i for i, (a, b) in enumerate(pairs)}
@@ -128,20 +128,24 @@ class Codec:
 
     def _word(self, word: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of one word of the split pattern."""
-        text = "".join([self.symbols[b] for b in word.encode()]) + END
+        # Printable ASCII characters stand for themselves.
+        plain = word.isascii() and word.isprintable()
+        text = word + END if plain else "".join([self.symbols[b] for b in word.encode()]) + END
         last: list[str] = [""] * (len(text) + 1)  # by prefix length; "" before the first token
         apart = self.apart
         for at, (size, token) in self.suffixes.iter(text):
-            if not last[at + 1]:
-                before = last[at + 1 - size]
-                if (before or size == at + 1) and apart[before, token]:
-                    last[at + 1] = token
+            end = at + 1
+            if not last[end]:
+                before = last[end - size]
+                if (before or size == end) and apart[before, token]:
+                    last[end] = token
         ids, at = [], len(text)
         while at:
             token = last[at]
             ids.append(self.ids[token])
             at -= len(token)
-        return self.packed(*reversed(ids))
+        ids.reverse()
+        return b"".join(ids)
 
     @staticmethod
     def packed(*ids: int) -> bytes:
@@ -149,6 +153,8 @@ class Codec:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of what stands between white space."""
+        if piece.isascii() and piece.isalpha():
+            return self._word(piece)
         return b"".join([self.word_ids[w] for w in self.words.findall(piece)])
 
     def encode(self, text: str | None) -> bytes:
