@@ -47,6 +47,7 @@ from roomwise.operators.checks import (
     check_eligibility,
     check_sanctions,
     daily_usage,
+    in_asked_weeks,
     missing_members,
     parsed_requests,
     weekly_usage,
@@ -120,6 +121,11 @@ def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
     return r.withColumn("stateless_reason", reason)
 
 
+def judged_requests(t: Tables) -> DataFrame:
+    """Every distinct request with its ``stateless_reason``, computed once. No policy changes it."""
+    return _cut(stateless_reasons(t, _cut(parsed_requests(t, extra=["received_at"]))))
+
+
 def _daily_key(policy: Policy) -> list[str]:
     if policy.daily_scope == "all_open":
         return ["person_id", "day"]
@@ -143,14 +149,15 @@ def admit(
     policy: Policy = Policy(),
     max_passes: int | None = None,
     span: int = 1 << 20,
+    judged: DataFrame | None = None,
 ) -> Admission:
     """Decide every distinct booking request of ``t.booking_request`` in request_id order.
 
+    ``judged`` is what :func:`judged_requests` returns, if it is known already.
     Running sums are split into request-id chunks ``span`` wide.
     """
     spark = t.booking.sparkSession
-    req = _cut(parsed_requests(t, extra=["received_at"]))
-    judged = _cut(stateless_reasons(t, req))
+    judged = judged_requests(t) if judged is None else judged
     cand = judged.filter(F.col("stateless_reason").isNull()).select(
         "request_id",
         "received_at",
@@ -184,13 +191,9 @@ def admit(
         F.when(F.col("is_open") & (F.col("status") == "active"), 1).otherwise(0).alias("add_week"),
     ).filter(F.col("checks") | (F.col("add_secs") > 0) | (F.col("add_week") > 0))
     dkey = _daily_key(policy)
-    # Stored usage matters only in the ISO weeks that requests ask for (a few dozen
-    # rows, broadcast by the planner), so the stored bookings are pruned first.
-    weeks = cand.select(F.col("week").alias("_week")).distinct()
-    in_weeks = t.booking.join(weeks, iso_week("day") == F.col("_week"), "left_semi")
-    asked = in_weeks.select("booking_id")
-    seated = t.booking_member.join(asked, "booking_id", "left_semi").dropDuplicates(["booking_id", "person_id"])
-    usage = t.with_(booking=in_weeks, booking_member=_cut(seated))
+    # Stored usage matters only in the ISO weeks that requests ask for.
+    usage = in_asked_weeks(t, cand)
+    usage = usage.with_(booking_member=_cut(usage.booking_member))
     rows = rows.join(_base_daily(usage, policy), dkey, "left").join(
         weekly_usage(usage), ["person_id", "week"], "left"
     ).select(

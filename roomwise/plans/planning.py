@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomwise.model import Policy, Tables
 from roomwise.operators.checks import parsed_requests
-from roomwise.plans.admission import SLOT_KEY, Admission, admit
+from roomwise.plans.admission import SLOT_KEY, Admission, admit, judged_requests
 from roomwise.plans.updates import apply_booking_updates
 from roomwise.sources.snapshot import materialize, new_run_dir, publish_snapshot, read_snapshot
 
@@ -17,8 +17,9 @@ def admission_what_if(t: Tables, other: Policy, stored: Policy = Policy()) -> Da
 
     Each run starts from the stored tables and sees only what it accepted itself.
     """
-    now = admit(t, stored).decisions.select("request_id", F.col("decision").alias("stored_decision"))
-    then = admit(t, other).decisions.select("request_id", F.col("decision").alias("other_decision"))
+    judged = judged_requests(t)
+    now = admit(t, stored, judged=judged).decisions.select("request_id", F.col("decision").alias("stored_decision"))
+    then = admit(t, other, judged=judged).decisions.select("request_id", F.col("decision").alias("other_decision"))
     return now.join(then, "request_id")
 
 
