@@ -1,10 +1,10 @@
 """Finding and masking personal data, and the words that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and checked. They are
-the protected entities. A word can reveal an entity without naming it, if it hardly ever
-stands in a line without it. The corpus tells how much: the pointwise mutual information of
-word and entity, as a share of the entity's own information. Words above a threshold are
-masked wherever they occur.
+the protected entities. A word can reveal an entity without naming it, if the entity is hardly
+ever far from it. The corpus tells how much: over all lines, the share of a word's lines that
+have the entity in them or in the next line on either side gives the information about the
+entity that the word leaves open. Words that leave little open are masked wherever they occur.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ PATTERNS = {
 }
 # Every match of a pattern holds this, which is quicker to look for.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-TERM = r"[\p{L}\p{N}]{3,}"
-# A word is masked if it carries this share of an entity's information ...
+TERM = r"[\p{L}\p{N}]{2,}"
+# A word is masked if it gives away this share of an entity's information ...
 DISCLOSED = 0.8
-# ... and stands with the entity in so many different lines.
-SUPPORT = 3
+# ... and makes the entity likelier than this.
+LIKELY = 0.5
 # Up to so many revealing words are sent to all tasks (some 20 MB); more are joined by a shuffle.
 BROADCAST_TERMS = 200_000
 
@@ -94,40 +94,66 @@ def distinct_terms(line: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(
-    docs: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT
-) -> DataFrame:
-    """doc_id, key and ``terms``: the spans of words that reveal an entity, in documents that have any.
-
-    A word must stand with the entity in ``support`` different lines, so copies of one line
-    do not make its words look telling.
+def lines_near_entities(docs: DataFrame) -> DataFrame:
+    """Different lines with an identifier in them or in the next line on either side: ``words``, each
+    with whether it stands ``free`` of identifiers; ``entities``, in lower case; ``copies`` of the line.
     """
-    rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
-    holders = rows.filter(F.size(identifiers(F.col("text"))) > 0)
-    lines = holders.select(F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("spans", identifiers(F.col("line")))
+    lines = F.split("text", "\n")
+    # Each line beside the one before and the one after it.
+    beside = F.arrays_zip(
+        lines.alias("line"),
+        F.concat(F.array(F.lit("")), lines).alias("before"),
+        F.slice(lines, 2, 2**31 - 1).alias("after"),
+    )
+    rows = docs.select(F.explode(beside).alias("at")).filter("at.line is not null")
+    near = identifiers(F.concat_ws("\n", "at.before", "at.line", "at.after"))
+    entities = F.array_sort(F.array_distinct(F.transform(near, lambda s: F.lower(s["value"]))))
+    some = F.filter(F.array(entities), lambda e: F.size(e) > 0)
+    rows = rows.select("at.line", F.explode(some).alias("entities"))
+    rows = rows.groupBy("line", "entities").agg(F.count("*").alias("copies"))
     rest = F.col("line")
     for pattern in PATTERNS.values():
         rest = F.regexp_replace(rest, pattern, " ")
-    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
-    lines = lines.filter(F.size("spans") > 0).select(distinct_terms(rest).alias("terms"), F.explode(entities).alias("entity"), "copies")
-    lines = materialize(lines, "lines")
+    rows = rows.select(distinct_terms(F.col("line")).alias("terms"), distinct_terms(rest).alias("free"), "entities", "copies")
+
+    def marked(terms: Column, free: bool) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(free).alias("free")))
+
+    words = F.concat(marked(F.col("free"), True), marked(F.array_except("terms", "free"), False))
+    return rows.select(words.alias("words"), "entities", "copies")
 
-    def counted(pairs: DataFrame, name: str, *keys: str) -> DataFrame:
-        sums = pairs.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("lines"))
-        return sums.filter(F.col("lines") >= support).drop("lines")
 
-    pairs = counted(lines.select("entity", F.explode("terms").alias("term"), "copies"), "n_both", "entity", "term")
-    pairs = pairs.join(counted(lines, "n_entity", "entity"), "entity")
+def disclosing_words(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
+    """``term``: the words of the corpus, in lower case, that reveal an identifier.
+
+    How likely the entity is near the word is estimated from all lines with the word, and reduced
+    by one in n + 1 where the estimate rests on n different lines. So a word seen once beside an
+    entity, or in copies of one line, isn't telling. An address is one of the lines of a name that
+    it spells. Words that stand in identifiers only aren't looked for.
+    """
+    holders = docs.select("text").filter(F.size(identifiers(F.col("text"))) > 0)
+    lines = materialize(lines_near_entities(holders), "lines")
+    one_each = lines.select(F.explode("entities").alias("entity"), "words", "copies")
+    entities = one_each.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    pairs = one_each.select("entity", F.inline("words"), "copies").groupBy("entity", "term")
+    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("lines"), F.bool_or("free").alias("free"))
     # How many lines of the corpus hold each word. Words are counted before they are shuffled.
-    every = rows.select(F.explode(F.split("text", "\n")).alias("line"))
+    every = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     with_term = every.select(F.explode(distinct_terms(F.col("line"))).alias("term")).groupBy("term")
-    with_term = with_term.agg(F.count("*").alias("n_term")).filter(F.col("n_term") >= support)
+    with_term = with_term.agg(F.count("*").alias("n_term"))
     total = docs.agg(F.sum(F.size(F.split("text", "\n"))).cast("double")).scalar()
-    information = F.log(F.col("total") / F.col("n_entity"))
-    mutual = F.log(F.col("total") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    terms = pairs.join(with_term, "term").withColumn("total", total)
-    terms = terms.filter((information > 0) & (mutual >= disclosed * information)).select("term").distinct()
+    likely = F.col("n_both") / F.col("n_term") * F.col("lines") / (F.col("lines") + 1)
+    open_share = F.log(likely) / F.log(F.col("n_entity") / F.col("total"))
+    # A word that never exceeds LIKELY is dropped before entities are looked up.
+    found = pairs.filter("free").join(with_term, "term").filter(likely > LIKELY).join(entities, "entity")
+    found = found.withColumn("total", total).filter(F.col("n_entity") < F.col("total"))
+    return found.filter(open_share <= 1 - disclosed).select("term").distinct()
+
+
+def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
+    """doc_id, key and ``terms``: the spans of words that reveal an entity, in documents that have any."""
+    rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
+    terms = disclosing_words(docs, disclosed)
     terms = materialize(terms, "terms")
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
@@ -136,7 +162,7 @@ def revealing_terms(
     return found.agg(F.array_sort(F.collect_set("span")).alias("terms"))
 
 
-def private_spans(docs: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT) -> DataFrame:
+def private_spans(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """doc_id, key, ``spans`` of identifiers and ``terms``, the spans of revealing words.
 
     One row per different doc_id and text. Nulls count as empty texts; documents without
@@ -147,16 +173,16 @@ def private_spans(docs: DataFrame, disclosed: float = DISCLOSED, support: int =
         rows.select("doc_id", "key", identifiers(F.col("text")).alias("spans")).dropDuplicates(["doc_id", "key"]),
         "spans",
     )
-    telling = revealing_terms(docs, disclosed, support).withColumnsRenamed({"doc_id": "_id", "key": "_key"})
+    telling = revealing_terms(docs, disclosed).withColumnsRenamed({"doc_id": "_id", "key": "_key"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
     none = F.array().cast(SPANS)
     return found.join(telling, same, "left").select("doc_id", "key", "spans", F.coalesce("terms", none).alias("terms"))
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans, the first."""
+    """The text with each span replaced by its kind in brackets; of overlapping spans, the first, then longest."""
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s["kind"], s["end"])))
 
     def put(done: Column, s: Column) -> Column:
         before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
@@ -170,9 +196,9 @@ def masked(text: Column, spans: Column) -> Column:
     )
 
 
-def mask_private(docs: DataFrame, disclosed: float = DISCLOSED, support: int = SUPPORT) -> DataFrame:
+def mask_private(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """The documents with their own columns, personal data and revealing words masked in ``text``."""
-    found = private_spans(docs, disclosed, support).filter((F.size("spans") > 0) | (F.size("terms") > 0))
+    found = private_spans(docs, disclosed).filter((F.size("spans") > 0) | (F.size("terms") > 0))
     found = found.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.concat("spans", "terms").alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))

@@ -232,12 +232,47 @@ def test_identifiers_and_masking(docs, nothing):
     assert sanitize.mask_private(nothing).count() == 0
 
 
+def plain_disclosing_words(texts, disclosed=sanitize.DISCLOSED, likely=sanitize.LIKELY):
+    """The words that reveal an address, counted line by line."""
+    total, with_term, with_entity = 0, Counter(), Counter()
+    both, different, free = Counter(), {}, set()
+    for text in texts:
+        lines = text.split("\n")
+        total += len(lines)
+        for i, line in enumerate(lines):
+            near = {m[0].lower() for x in lines[max(0, i - 1) : i + 2] for m in re.finditer(PLAIN["email"], x)}
+            with_term.update(set(re.findall(r"[^\W_]{2,}", line.lower())))
+            with_entity.update(near)
+            free.update(re.findall(r"[^\W_]{2,}", re.sub(PLAIN["email"], " ", line).lower()) if near else [])
+            for term in set(re.findall(r"[^\W_]{2,}", line.lower())):
+                for entity in near:
+                    both[entity, term] += 1
+                    different.setdefault((entity, term), set()).add((line, *sorted(near)))
+    found = set()
+    for (entity, term), n in both.items():
+        seen = len(different[entity, term])
+        p = n / with_term[term] * seen / (seen + 1)
+        known = with_entity[entity] / total
+        if term in free and p > likely and known < 1 and np.log(p) / np.log(known) <= 1 - disclosed:
+            found.add(term)
+    return found
+
+
 def test_words_that_reveal_an_entity(spark):
-    lines = [f"ask Quixano about {w}, mail bob@example.org" for w in ("rent", "food", "work", "time")]
-    others = [f"ask about plain things {i} mail now rent food work time" for i in range(200)]
-    docs = spark.createDataFrame(list(enumerate([*lines, *others])), "doc_id bigint, text string")
-    texts = {r.doc_id: r.text for r in sanitize.mask_private(docs).collect()}
-    assert texts[0] == "ask [TERM] about rent, mail [EMAIL]" and texts[10] == others[6]
+    """Names above, beside and in an address are told from plain words. People and addresses are made up."""
+    words = "rent food work time room book door lamp".split()
+    texts = [f"ask Quixano about {w}, mail bob@example.org" for w in words[:4]]
+    texts += [f"Ng Zoraida\nwrite to zoraida.ng@example.net\n{w} and {v}" for w, v in zip(words, words[1:])]
+    texts += ["met Ludovica once\nludovica@example.com", "a rare gewgaw\nsolo@example.com"]
+    texts += ["copied frippery\nmany@example.com"] * 5
+    texts += [f"ask about and write to plain things {i} mail now once met\n{' '.join(words)}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.term for r in sanitize.disclosing_words(docs).collect()}
+    assert found == plain_disclosing_words(texts)
+    assert found == {"quixano", "ng", "zoraida", "ludovica"}
+    masked = {r.doc_id: r.text for r in sanitize.mask_private(docs).collect()}
+    assert masked[0] == "ask [TERM] about rent, mail [EMAIL]" and masked[30] == texts[30]
+    assert masked[4] == "[TERM] [TERM]\nwrite to [EMAIL]\nrent and food"
 
 
 def test_url_rules(spark):
