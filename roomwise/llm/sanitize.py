@@ -157,7 +157,12 @@ def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     terms = materialize(terms, "terms")
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    words = rows.select("doc_id", "key", F.explode(matches(F.col("text"), TERM, "term")).alias("span"))
+    # Only texts that hold such a word have their words placed.
+    holders = rows.select("doc_id", "key", F.explode(distinct_terms(F.col("text"))).alias("term")).join(terms, "term")
+    holders = materialize(holders.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct(), "holders")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    words = rows.join(holders, same, "left_semi")
+    words = words.select("doc_id", "key", F.explode(matches(F.col("text"), TERM, "term")).alias("span"))
     found = words.join(terms, F.lower("span.value") == F.col("term")).groupBy("doc_id", "key")
     return found.agg(F.array_sort(F.collect_set("span")).alias("terms"))
 
