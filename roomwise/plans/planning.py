@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from roomwise.model import Policy, Tables
 from roomwise.operators.checks import parsed_requests
+from roomwise.operators.id_ranges import ids_within, merge_ids
 from roomwise.plans.admission import SLOT_KEY, Admission, admit, judged_requests
 from roomwise.plans.updates import apply_booking_updates
-from roomwise.sources.snapshot import materialize, new_run_dir, publish_snapshot, read_snapshot
+from roomwise.sources.snapshot import Publication, manifest, materialize, month_of, new_run_dir, read_snapshot
 
 
 def admission_what_if(t: Tables, other: Policy, stored: Policy = Policy()) -> DataFrame:
@@ -59,12 +60,19 @@ def suggest_rooms(t: Tables, admission: Admission | None = None) -> DataFrame:
     )
 
 
-def by_day(booking: DataFrame) -> DataFrame:
-    """Bookings laid out in files of consecutive days, so that a range of days is read alone."""
-    return booking.repartitionByRange("day").sortWithinPartitions("day")
+STATE = ("booking", "booking_member", "sanction")
+FEEDS = {"handled_updates": ("booking_update", "seq"), "handled_requests": ("booking_request", "request_id")}
 
 
-STATE = ("booking", "booking_member", "sanction")
+def months_in(rows: DataFrame) -> set[int]:
+    """The months of a table's ``day``."""
+    return {r.month for r in rows.select(month_of(F.col("day")).alias("month")).distinct().collect()}
+
+
+def by_month(booking: DataFrame, members: DataFrame) -> DataFrame:
+    """Members with the month of their booking, 0 where it does not exist."""
+    months = booking.select("booking_id", month_of(F.col("day")).alias("month"))
+    return members.join(months, "booking_id", "left").select(*members.columns, F.coalesce("month", F.lit(0)).alias("month"))
 
 
 def nightly_run(
@@ -76,32 +84,53 @@ def nightly_run(
     members and sanctions, and skips the updates and requests that it or earlier runs handled.
     A folder without its manifest is incomplete and refused. Everything is published together
     under ``target``: the three tables, decisions, refused requests, rejected updates, and the
-    keys of all feed rows handled so far.
+    ranges of ids of all feed rows handled so far.
+
+    The tables are stored by month. Only months with a booking that is updated or accepted are
+    written; ``target`` refers to ``previous`` for the others.
     """
     handled = {}
-    for name, feed, key in (("handled_updates", "booking_update", "seq"), ("handled_requests", "booking_request", "request_id")):
+    for name, (feed, key) in FEEDS.items():
         rows = getattr(t, feed)
-        handled[name] = rows.select(key).distinct()
+        ranges = rows.select(F.col(key).alias("first"), F.col(key).alias("last"))
         if previous:
             before = read_snapshot(spark, previous, name)
-            t = t.with_(**{feed: rows.join(before, key, "left_anti").select(rows.columns)})
-            handled[name] = handled[name].union(before).distinct()
+            done = ids_within(rows.select(key), before)
+            t = t.with_(**{feed: rows.join(done, key, "left_anti").select(rows.columns)})
+            ranges = ranges.union(before)
+        handled[name] = merge_ids(ranges)
+
+    def stored(months: set[int]) -> dict[str, DataFrame]:
+        return {name: read_snapshot(spark, previous, name, months) for name in STATE}
+
+    touched, part = set(), t
     if previous:
-        t = t.with_(**{name: read_snapshot(spark, previous, name) for name in STATE})
-    updated = apply_booking_updates(t)
-    t = t.with_(**{name: materialize(getattr(updated, name), name) for name in STATE})
-    admitted = admit(t)
-    out = publish_snapshot(
-        spark,
-        {
-            "booking": by_day(t.booking.unionByName(admitted.bookings)),
-            "booking_member": t.booking_member.unionByName(admitted.members),
-            "sanction": t.sanction,
-            "decisions": admitted.decisions,
-            "refused_requests": admitted.rejects,
-            "rejected_updates": updated.rejects,
-            **handled,
-        },
-        target or new_run_dir(spark, "nightly_run"),
-    )
-    return out["decisions"]
+        whole = read_snapshot(spark, previous, "booking")
+        touched = months_in(whole.join(t.booking_update.select("booking_id"), "booking_id", "left_semi"))
+        # Updates, and the sanctions that follow from them, stay within their booking's month.
+        part = t.with_(**stored(touched))
+    updated = apply_booking_updates(part)
+    new = {name: materialize(getattr(updated, name), name) for name in STATE}
+    state = new
+    if previous:
+        kept = {e.month for name in STATE for e in manifest(spark, previous, name) if e.month is not None} - touched
+        rest = stored(kept)
+        state = {name: new[name].unionByName(rest[name]) for name in STATE}
+    admitted = admit(t.with_(**state))
+    accepted = materialize(admitted.bookings, "accepted")
+    filled = months_in(accepted) if previous else set()
+    if previous:
+        late = stored(filled - touched)
+        new = {name: new[name].unionByName(late[name]) for name in STATE}
+    booking = new["booking"].unionByName(accepted)
+    members = by_month(booking, new["booking_member"].unionByName(admitted.members))
+    changed = touched | filled
+    out = Publication(spark, target or new_run_dir(spark, "nightly_run"))
+    out.add_months("booking", booking.withColumn("month", month_of(F.col("day"))), previous, changed)
+    out.add_months("booking_member", members, previous, changed)
+    out.add_months("sanction", new["sanction"].withColumn("month", month_of(F.col("start_date"))), previous, changed)
+    decisions = out.add("decisions", admitted.decisions)
+    for name, df in {"refused_requests": admitted.rejects, "rejected_updates": updated.rejects, **handled}.items():
+        out.add(name, df)
+    out.commit()
+    return decisions

@@ -3,18 +3,28 @@
 Parquet has no in-place UPDATE, so every job writes a new snapshot folder: one
 sub-folder per table, then a manifest written last. A reader treats a folder
 without its manifest as incomplete. Paths being read are never overwritten.
+
+Large tables can be stored by month. A new snapshot then holds only the months that changed, and
+its manifest names the folders of earlier snapshots that hold the others; those must be kept as
+long as a snapshot that names them is read.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OUTPUT_ROOT_CONF = "spark.roomwise.output.dir"
 MANIFEST = "_manifest"
+# A table has a row without month; one stored by month has its schema there, and a row for each month.
+MANIFEST_SCHEMA = "table_name STRING, rows BIGINT, month INT, path STRING, schema STRING"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -63,19 +73,40 @@ class Publication:
     def __init__(self, spark: SparkSession, target: str, overwrite: bool = False):
         self.spark, self.target = spark, target
         self.mode = "overwrite" if overwrite else "errorifexists"
-        self.rows: dict[str, int] = {}
+        self.entries: list[tuple] = []
 
     def add(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table and return it read back."""
         path = os.path.join(self.target, name)
         df.write.mode(self.mode).parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
-        self.rows[name] = back.count()
+        self.entries.append((name, back.count(), None, None, None))
         return back
 
+    def add_months(
+        self, name: str, df: DataFrame, previous: str | None = None, changed: Iterable[int] | None = None
+    ) -> None:
+        """Write the changed months of a table, given by its column ``month``, and keep the others.
+
+        ``df`` has the whole new content of the months ``changed``, and no other rows. The other months
+        are those of the snapshot ``previous``. Without it, ``df`` is the whole table.
+        """
+        folder = os.path.join(self.target, "months", name)
+        order = [c for c in ("day", "booking_id", "person_id") if c in df.columns]
+        laid_out = df.repartitionByRange("month", *order).sortWithinPartitions("month", *order)
+        laid_out.write.mode(self.mode).partitionBy("month").parquet(folder)
+        schema = StructType([f for f in df.schema if f.name != "month"])
+        stored = StructType([*schema, df.schema["month"]])
+        counts = self.spark.read.schema(stored).parquet(folder).groupBy("month").count().collect()
+        parts = [(name, r["count"], r.month, os.path.join(folder, f"month={r.month}"), None) for r in counts]
+        if previous:
+            gone = set(changed or ())
+            parts += [tuple(e) for e in manifest(self.spark, previous, name) if e.month is not None and e.month not in gone]
+        self.entries += [(name, sum(p[1] for p in parts), None, None, schema.json()), *parts]
+
     def commit(self) -> None:
         """Write the manifest, without which readers refuse the snapshot."""
-        counts = self.spark.createDataFrame(list(self.rows.items()), "table_name STRING, rows BIGINT")
+        counts = self.spark.createDataFrame(self.entries, MANIFEST_SCHEMA)
         counts.coalesce(1).write.mode(self.mode).json(os.path.join(self.target, MANIFEST))
 
 
@@ -89,10 +120,31 @@ def publish_snapshot(
     return out
 
 
-def read_snapshot(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Read a table of a published snapshot; fails if the snapshot is incomplete."""
-    spark.read.json(os.path.join(target, MANIFEST)).limit(1).collect()
-    return spark.read.parquet(os.path.join(target, name))
+def month_of(day: Column) -> Column:
+    """Year and month as one number, such as 202511."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def manifest(spark: SparkSession, target: str, name: str) -> list[Row]:
+    """What a snapshot's manifest says of one table; fails if the snapshot is incomplete."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(target, MANIFEST))
+    return rows.filter(F.col("table_name") == name).collect()
+
+
+def read_snapshot(spark: SparkSession, target: str, name: str, months: Iterable[int] | None = None) -> DataFrame:
+    """Read a table of a published snapshot; fails if the snapshot is incomplete.
+
+    With ``months``, only the files of those months are read; the table must be stored by month.
+    """
+    entries = manifest(spark, target, name)
+    schema = next((e.schema for e in entries if e.schema), None)
+    if schema is None:
+        if months is not None:
+            raise ValueError(f"{name} is not stored by month")
+        return spark.read.parquet(os.path.join(target, name))
+    schema, wanted = StructType.fromJson(json.loads(schema)), None if months is None else set(months)
+    paths = [e.path for e in entries if e.month is not None and (wanted is None or e.month in wanted)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def materialize(df: DataFrame, label: str = "cut") -> DataFrame:

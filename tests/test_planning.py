@@ -8,11 +8,12 @@ from builders import D, P1, P2, P3, report_fixture
 from conftest import data_dir
 from roomwise.functions import name_key
 from roomwise.model import Policy, schema_of
-from roomwise.operators import listings, lookups, reports
+from roomwise.operators import id_ranges, listings, lookups, reports
 from roomwise.plans import jobs, planning
 from roomwise.plans.admission import admit
 from roomwise.plans.updates import apply_booking_updates
 from roomwise.sources import load_tables, read_snapshot
+from roomwise.sources.snapshot import manifest
 
 TS = dt.datetime(2024, 1, 1)
 
@@ -121,6 +122,45 @@ def test_nightly_run_equals_both_jobs_and_resumes(spark, tmp_path):
         assert rows(read_snapshot(spark, first, name)) == rows(read_snapshot(spark, second, name))
 
 
+def test_nightly_run_writes_only_changed_months(spark, tmp_path):
+    """Two nights equal both jobs over whole tables, and the second leaves other months' files alone."""
+    t = load_tables(spark, data_dir("sf0.001"))
+    late = t.booking.filter("day between '2025-10-01' and '2025-10-31'").select("booking_id")
+    last = t.booking_update.join(late, "booking_id", "left_semi").select(t.booking_update.columns)
+    asked = t.booking_request.filter("day between '2025-12-01' and '2025-12-31'")
+    early = t.with_(
+        booking_update=t.booking_update.join(last.select("seq"), "seq", "left_anti").select(last.columns),
+        booking_request=t.booking_request.join(asked.select("request_id"), "request_id", "left_anti").select(asked.columns),
+    )
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    planning.nightly_run(spark, early, target=first)
+    decided = planning.nightly_run(spark, t, first, second)
+    before = t.with_(
+        booking_update=last, booking_request=asked, **{name: read_snapshot(spark, first, name) for name in planning.STATE}
+    )
+    updated = apply_booking_updates(before)
+    want = admit(before.with_(**{name: getattr(updated, name) for name in planning.STATE}))
+    assert rows(decided) == rows(want.decisions)
+    assert rows(read_snapshot(spark, second, "booking")) == rows(updated.booking.union(want.bookings))
+    assert rows(read_snapshot(spark, second, "booking_member")) == rows(updated.booking_member.unionByName(want.members))
+    assert rows(read_snapshot(spark, second, "sanction")) == rows(updated.sanction)
+    written = {e.month for e in manifest(spark, second, "booking") if e.month and e.path.startswith(second)}
+    assert written == {202510, 202512}
+    december = read_snapshot(spark, second, "booking", [202512])
+    assert all("month=202512" in file for file in december.inputFiles())
+    assert december.count() == read_snapshot(spark, second, "booking").filter("day >= '2025-12-01'").count()
+
+
+def test_ids_kept_as_ranges(spark):
+    ids = [1, 2, 3, 3, 7, 8, 15, 16, 17, 40]
+    ranges = id_ranges.merge_ids(spark.createDataFrame([(i, i) for i in ids], "first long, last long"), 16)
+    assert rows(ranges) == {(1, 3), (7, 8), (15, 15), (16, 17), (40, 40)}
+    more = id_ranges.merge_ids(ranges.union(spark.createDataFrame([(i, i) for i in (4, 5, 6, 8)], ranges.schema)), 16)
+    assert rows(more) == {(1, 8), (15, 15), (16, 17), (40, 40)}
+    asked = spark.createDataFrame([(i,) for i in (0, 1, 5, 5, 9, 16, 18, 40, None)], "seq long")
+    assert rows(id_ranges.ids_within(asked, more, 16)) == {(1,), (5,), (16,), (40,)}
+
+
 def test_nightly_run_refuses_an_incomplete_snapshot(spark, tmp_path):
     t = load_tables(spark, data_dir("sf0.001"))
     t.booking.write.parquet(str(tmp_path / "half" / "booking"))
