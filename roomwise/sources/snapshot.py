@@ -73,6 +73,7 @@ class Publication:
     def __init__(self, spark: SparkSession, target: str, overwrite: bool = False):
         self.spark, self.target = spark, target
         self.mode = "overwrite" if overwrite else "errorifexists"
+        self.rows: dict[str, int] = {}
         self.entries: list[tuple] = []
 
     def add(self, name: str, df: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class Publication:
         path = os.path.join(self.target, name)
         df.write.mode(self.mode).parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
-        self.entries.append((name, back.count(), None, None, None))
+        self.rows[name] = back.count()
+        self.entries.append((name, self.rows[name], None, None, None))
         return back
 
     def add_months(
@@ -102,7 +104,8 @@ class Publication:
         if previous:
             gone = set(changed or ())
             parts += [tuple(e) for e in manifest(self.spark, previous, name) if e.month is not None and e.month not in gone]
-        self.entries += [(name, sum(p[1] for p in parts), None, None, schema.json()), *parts]
+        self.rows[name] = sum(p[1] for p in parts)
+        self.entries += [(name, self.rows[name], None, None, schema.json()), *parts]
 
     def commit(self) -> None:
         """Write the manifest, without which readers refuse the snapshot."""
