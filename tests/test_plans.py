@@ -2,6 +2,7 @@
 
 from conftest import data_dir
 from roomwise.operators import reports
+from roomwise.plans import updates
 from roomwise.sources import load_tables
 
 
@@ -32,3 +33,9 @@ def test_aggregation_is_partial_before_shuffle(spark):
     t = load_tables(spark, data_dir("sf0.01"))
     p = plan(reports.usage_by_role(t))
     assert "partial_count" in p
+
+
+def test_updates_broadcast_no_growing_table(spark):
+    """Their files are small for their rows, so that a size limit on files would not hold them back."""
+    t = load_tables(spark, data_dir("sf0.01"))
+    assert "BroadcastExchange" not in plan(updates.judged_updates(t, ("attendance",)))
