@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomwise.functions import clean_id, name_key
 from roomwise.model import Policy, Tables
+from roomwise.operators.common import spread
 from roomwise.operators.listings import list_participants, list_slots
 
 DETAILS = {
@@ -77,9 +78,12 @@ def sanction_overlap_report(t: Tables, policy: Policy = Policy()) -> DataFrame:
 
     usual = F.col("end_date") == F.add_months("start_date", policy.sanction_months)
     people = shared.filter(usual).select("person_id").distinct()
+    # Bookings take little room in files and much in memory, so that they aren't broadcast.
+    days = t.booking.select("booking_id", F.col("day").alias("start_date")).hint("merge")
     booked = (
-        t.booking_member.join(people, "person_id", "left_semi")
-        .join(t.booking.select("booking_id", F.col("day").alias("start_date")), "booking_id")
+        spread(t.booking_member.select("person_id", "booking_id"), "person_id")
+        .join(people, "person_id", "left_semi")
+        .join(days, "booking_id")
         .select("person_id", "start_date", F.lit(True).alias("booked"))
         .distinct()
     )

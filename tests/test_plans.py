@@ -1,7 +1,8 @@
 """Physical plans: filters and columns reach the scan; fixed catalogues are broadcast."""
 
 from conftest import data_dir
-from roomwise.operators import reports
+from roomwise.operators import lookups, reports
+from roomwise.operators.common import spread
 from roomwise.plans import updates
 from roomwise.sources import load_tables
 
@@ -39,3 +40,10 @@ def test_updates_broadcast_no_growing_table(spark):
     """Their files are small for their rows, so that a size limit on files would not hold them back."""
     t = load_tables(spark, data_dir("sf0.01"))
     assert "BroadcastExchange" not in plan(updates.judged_updates(t, ("attendance",)))
+
+
+def test_members_are_dealt_by_their_number(spark):
+    """A task's share of the memberships stays the same when the table grows."""
+    assert spread(spark.range(100), "id", rows=5).rdd.getNumPartitions() == 20
+    t = load_tables(spark, data_dir("sf0.01"))
+    assert "REPARTITION_BY_NUM" in plan(lookups.sanction_overlap_report(t))
