@@ -126,10 +126,8 @@ def judged_requests(t: Tables) -> DataFrame:
     return _cut(stateless_reasons(t, _cut(parsed_requests(t, extra=["received_at"]))))
 
 
-def _daily_key(policy: Policy) -> list[str]:
-    if policy.daily_scope == "all_open":
-        return ["person_id", "day"]
-    return ["person_id", "day", "room", "building"]
+def _daily_key(policy: Policy, person: str, *room: str) -> list[str]:
+    return [person, "day"] if policy.daily_scope == "all_open" else [person, "day", *room]
 
 
 def _base_daily(t: Tables, policy: Policy) -> DataFrame:
@@ -171,10 +169,14 @@ def admit(
         (F.col("room_type") == "open").alias("is_open"),
         "members",
     )
+    # Rows of the passes are shuffled several times: numbers stand for the names of rooms and people.
+    places = _cut(t.room.select("room", "building").distinct().withColumn("place", F.monotonically_increasing_id()))
+    cand = cand.join(places, ["room", "building"], "left")
     held = t.booking.select(*SLOT_KEY).distinct().withColumn("slot_base", F.lit(True))
+    skey = ["place", "day", "slot_id"]
     slots = _cut(
         cand.join(held, SLOT_KEY, "left").select(
-            "request_id", *SLOT_KEY, F.coalesce("slot_base", F.lit(False)).alias("slot_base")
+            "request_id", *skey, F.coalesce("slot_base", F.lit(False)).alias("slot_base")
         )
     )
     occupying_status = F.col("status").isin(*OCCUPYING)
@@ -185,28 +187,39 @@ def admit(
         "week",
         "room",
         "building",
+        "place",
         "secs",
         (F.col("is_open") & (F.col("status") == "active")).alias("checks"),
         F.when(F.col("is_open") & occupying_status, F.col("secs")).otherwise(0).alias("add_secs"),
         F.when(F.col("is_open") & (F.col("status") == "active"), 1).otherwise(0).alias("add_week"),
     ).filter(F.col("checks") | (F.col("add_secs") > 0) | (F.col("add_week") > 0))
-    dkey = _daily_key(policy)
     # Stored usage matters only in the ISO weeks that requests ask for.
     usage = in_asked_weeks(t, cand)
     usage = usage.with_(booking_member=_cut(usage.booking_member))
-    rows = rows.join(_base_daily(usage, policy), dkey, "left").join(
+    rows = rows.join(_base_daily(usage, policy), _daily_key(policy, "person_id", "room", "building"), "left").join(
         weekly_usage(usage), ["person_id", "week"], "left"
     ).select(
-        "*",
+        "request_id",
+        "pos",
+        # IDs have 7 or 8 digits; the leading one keeps their zeros.
+        F.concat(F.lit("1"), "person_id").cast("int").alias("person"),
+        "day",
+        "week",
+        "place",
+        "secs",
+        "checks",
+        "add_secs",
+        "add_week",
         F.coalesce("used_seconds", F.lit(0)).alias("base_secs"),
         F.coalesce("active_bookings", F.lit(0)).alias("base_week"),
-    ).drop("used_seconds", "active_bookings")
+    )
     rows = _cut(rows)
 
     limit_s, limit_w = policy.daily_seconds, policy.weekly_bookings
-    wkey = ["person_id", "week"]
+    dkey = _daily_key(policy, "person", "place")
+    wkey = ["person", "week"]
 
-    def judge(state: DataFrame, final: bool) -> DataFrame:
+    def judge(state: DataFrame, final: bool, first: bool = False) -> DataFrame:
         """Per request: sure-fail and sure-pass flags and the first failing rule.
 
         Usage before a request counts accepted requests (lower bound) and accepted or
@@ -214,12 +227,15 @@ def admit(
         only keys that still hold an undecided request are windowed: a slot holds one
         accepted request at most and a person-week a few, so the windowed rows shrink
         with the undecided set. The final pass windows every row to give each rejected
-        request its exact first failing rule.
+        request its exact first failing rule. In the first pass every request is undecided, so
+        that no state is looked up.
         """
         acc = F.col("state") == "A"
         alive = F.col("state") != "R"
 
         def scope(df: DataFrame, keys: list[str]) -> DataFrame:
+            if first:
+                return df.withColumn("state", F.lit("U"))
             df = df.join(state, "request_id")
             if final:
                 return df
@@ -257,7 +273,7 @@ def admit(
         # An earlier undecided request sure to meet its limits either wins the slot or
         # loses it to an even earlier holder: the slot is gone for later requests.
         # One sure to break a limit never holds it.
-        sl = scope(slots, SLOT_KEY).join(limits, "request_id", "left")
+        sl = scope(slots, skey).join(limits, "request_id", "left")
         l_fail = F.coalesce("l_fail", F.lit(False))
         l_pass = F.coalesce("l_pass", F.lit(True))
         undecided = F.col("state") == "U"
@@ -265,7 +281,7 @@ def admit(
         may_take = acc | (undecided & ~l_fail)
         v = prefix_sums(
             sl.withColumn("l_fail", l_fail).withColumn("l_pass", l_pass),
-            SLOT_KEY,
+            skey,
             {"taken": F.when(takes, 1).otherwise(0), "maybe": F.when(may_take, 1).otherwise(0)},
             span,
         ).select(
@@ -309,7 +325,7 @@ def admit(
         kinds = {
             "day": (rows, dkey, "add_secs", F.lit(limit_s) - F.col("base_secs"), F.col("secs")),
             "week": (rows, wkey, "add_week", F.lit(limit_w) - F.col("base_week"), F.lit(1)),
-            "slot": (slots.withColumn("checks", F.lit(True)), SLOT_KEY, None, F.when(F.col("slot_base"), 0).otherwise(1), F.lit(1)),
+            "slot": (slots.withColumn("checks", F.lit(True)), skey, None, F.when(F.col("slot_base"), 0).otherwise(1), F.lit(1)),
         }
         found = []
         for kind, (df, keys, adds, left, needs) in kinds.items():
@@ -338,7 +354,7 @@ def admit(
         if rounds % 2 == 0:
             state = changed(state, settle_chains(events(state), GROUP_EVENTS))
         else:
-            state = changed(state, judge(state, final=False))
+            state = changed(state, judge(state, final=False, first=rounds == 1))
 
     final = judge(state, final=True).select("request_id", F.col("reason").alias("stateful_reason"))
     accepted = state.filter(F.col("state") == "A").select("request_id")

@@ -75,3 +75,15 @@ def test_groups_too_large_for_a_task_are_left_to_passes(spark, monkeypatch):
     folder = data_dir("sf0.001")
     found = {r["request_id"]: r["decision"] for r in admit(load_tables(spark, folder)).decisions.collect()}
     assert found == {i: d for i, (d, _) in seq.admit(python_rows(folder)).items()}
+
+
+def test_running_sums_shuffle_numbers_instead_of_names(spark, monkeypatch):
+    sums, kinds = admission.prefix_sums, set()
+
+    def watched(df, keys, *rest):
+        kinds.update(df.schema[k].dataType.typeName() for k in keys)
+        return sums(df, keys, *rest)
+
+    monkeypatch.setattr(admission, "prefix_sums", watched)
+    admit(load_tables(spark, data_dir("sf0.001")))
+    assert kinds and "string" not in kinds
