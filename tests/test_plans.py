@@ -1,7 +1,7 @@
 """Physical plans: filters and columns reach the scan; fixed catalogues are broadcast."""
 
 from conftest import data_dir
-from roomwise.operators import lookups, reports
+from roomwise.operators import checks, lookups, reports
 from roomwise.operators.common import spread
 from roomwise.plans import updates
 from roomwise.sources import load_tables
@@ -47,3 +47,11 @@ def test_members_are_dealt_by_their_number(spark):
     assert spread(spark.range(100), "id", rows=5).rdd.getNumPartitions() == 20
     t = load_tables(spark, data_dir("sf0.01"))
     assert "REPARTITION_BY_NUM" in plan(lookups.sanction_overlap_report(t))
+
+
+def test_requests_are_dealt_before_they_are_sorted(spark):
+    """A split of the input can be much larger than what a task gets after the shuffle."""
+    text = plan(checks.check_eligibility(load_tables(spark, data_dir("sf0.001"))))
+    dealt = text[text.rindex("hashpartitioning(request_id"):]
+    below = dealt[:dealt.index("Scan")]
+    assert "Aggregate" not in below and "Sort" not in below
