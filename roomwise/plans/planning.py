@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomwise.model import Policy, Tables
 from roomwise.operators.checks import parsed_requests
 from roomwise.operators.id_ranges import ids_within, merge_ids
-from roomwise.plans.admission import SLOT_KEY, Admission, admit, judged_requests
+from roomwise.plans.admission import SLOT_KEY, Admission, admit, prepare
 from roomwise.plans.updates import apply_booking_updates
 from roomwise.sources.snapshot import Publication, manifest, materialize, month_of, new_run_dir, read_snapshot
 
@@ -18,9 +18,9 @@ def admission_what_if(t: Tables, other: Policy, stored: Policy = Policy()) -> Da
 
     Each run starts from the stored tables and sees only what it accepted itself.
     """
-    judged = judged_requests(t)
-    now = admit(t, stored, judged=judged).decisions.select("request_id", F.col("decision").alias("stored_decision"))
-    then = admit(t, other, judged=judged).decisions.select("request_id", F.col("decision").alias("other_decision"))
+    ready = prepare(t)
+    now = admit(t, stored, ready=ready).decisions.select("request_id", F.col("decision").alias("stored_decision"))
+    then = admit(t, other, ready=ready).decisions.select("request_id", F.col("decision").alias("other_decision"))
     return now.join(then, "request_id")
 
 

@@ -87,3 +87,31 @@ def test_running_sums_shuffle_numbers_instead_of_names(spark, monkeypatch):
     monkeypatch.setattr(admission, "prefix_sums", watched)
     admit(load_tables(spark, data_dir("sf0.001")))
     assert kinds and "string" not in kinds
+
+
+def test_members_far_from_their_limits_are_left_out_of_running_sums(spark, monkeypatch):
+    """Two people ask once each; a third asks four times in one week, which breaks the quota."""
+    sums, counted = admission.prefix_sums, []
+
+    def watched(df, keys, *rest):
+        if "person" in keys:
+            counted.append({r["person"] for r in df.select("person").distinct().collect()})
+        return sums(df, keys, *rest)
+
+    monkeypatch.setattr(admission, "prefix_sums", watched)
+    monday, people = D(2025, 11, 3), ["10000001", "10000002", "10000003"]
+    asked = [people[0], people[1], *[people[2]] * 4]
+    t = tables(
+        spark,
+        building=[("North", "1 North St", "N")],
+        room=[(f"R{i}", "North", 4, "open") for i in range(6)],
+        slot=hourly_slots(),
+        participant=[(p, "Ana", "Uno", f"{p}@example.org", "student", False) for p in people],
+        booking_request=[
+            (i, dt.datetime(2025, 10, 1), f"R{i}", "North", monday + dt.timedelta(i % 5), 5, who, None)
+            for i, who in enumerate(asked)
+        ],
+    )
+    found = {r["request_id"]: r["decision"] for r in admit(t).decisions.collect()}
+    assert found == {**dict.fromkeys(range(5), "accepted"), 5: "weekly_limit"}
+    assert set().union(*counted) == {110000003}
