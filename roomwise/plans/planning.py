@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise.model import Policy, Tables
-from roomwise.operators.checks import parsed_requests
 from roomwise.operators.id_ranges import ids_within, merge_ids
 from roomwise.plans.admission import SLOT_KEY, Admission, admit, prepare
 from roomwise.plans.updates import apply_booking_updates
@@ -33,14 +32,14 @@ def suggest_rooms(t: Tables, admission: Admission | None = None) -> DataFrame:
     """
     done = admission or admit(t)
     refused = done.rejects.filter(F.col("reason") == "slot_taken").select("request_id")
-    asked = parsed_requests(t).join(refused, "request_id").select(
+    asked = done.ready.requests.join(refused, "request_id").join(done.ready.places, "place").select(
         "request_id",
-        F.col("stored_building").alias("building"),
-        F.col("stored_room").alias("room"),
+        "building",
+        "room",
         "room_type",
         "day",
         "slot_id",
-        F.size("members").alias("people"),
+        F.size("people").alias("people"),
     )
     time = ["building", "day", "slot_id"]
     taken = t.booking.select(*SLOT_KEY).union(done.bookings.select(*SLOT_KEY))
