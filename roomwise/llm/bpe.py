@@ -80,7 +80,7 @@ class Codec:
         self.cut = regex.compile(f"({names})")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
-        self.symbols = byte_symbols()
+        self.symbols = dict(enumerate(byte_symbols()))
         self.apart = Memory(self._apart, 4 * remembered)
         self.word_ids = Memory(self._word, remembered)
         self.piece = Memory(self._piece, remembered)
@@ -130,15 +130,15 @@ class Codec:
         """Ids, as little-endian 32-bit integers, of one word of the split pattern."""
         # Printable ASCII characters stand for themselves.
         plain = word.isascii() and word.isprintable()
-        text = word + END if plain else "".join([self.symbols[b] for b in word.encode()]) + END
+        text = (word if plain else word.encode().decode("latin-1").translate(self.symbols)) + END
         last: list[str] = [""] * (len(text) + 1)  # by prefix length; "" before the first token
-        apart = self.apart
+        apart, done = self.apart, 0
         for at, (size, token) in self.suffixes.iter(text):
-            end = at + 1
-            if not last[end]:
-                before = last[end - size]
-                if (before or size == end) and apart[before, token]:
-                    last[end] = token
+            if at >= done:
+                before = last[at + 1 - size]
+                if (before or size == at + 1) and apart[before, token]:
+                    done = at + 1
+                    last[done] = token
         ids, at = [], len(text)
         while at:
             token = last[at]
@@ -153,8 +153,12 @@ class Codec:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of what stands between white space."""
-        if piece.isascii() and piece.isalpha():
+        if piece.isalpha():
             return self._word(piece)
+        # A word before a comma or full stop is mostly known without it.
+        word, mark = piece[:-1], piece[-1]
+        if word.isalpha() and mark.isascii():
+            return self.piece[word] + self.word_ids[mark]
         return b"".join([self.word_ids[w] for w in self.words.findall(piece)])
 
     def encode(self, text: str | None) -> bytes:

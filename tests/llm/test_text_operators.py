@@ -100,6 +100,15 @@ def test_encoding_of_any_text(library):
     same()
 
 
+def test_word_before_a_mark_is_encoded_once(library):
+    own, seen = bpe.Codec(bpe.vocabulary_path()), []
+    encode_word = own._word
+    own._word = lambda word: seen.append(word) or encode_word(word)
+    text = "élanwalk élanwalk, élanwalk. walked! walked"
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(w for w in seen if w.isalpha()) == ["walked", "élanwalk"]
+
+
 def test_packing_covers_every_id_once(docs, nothing, library):
     pieces = packing.pack(docs.filter("doc_id not in (9, 10)")).collect()
     texts = {i: t for i, t in TEXTS if i not in (None, 9, 10)}
