@@ -35,7 +35,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import groupby
 
 import pandas as pd
@@ -91,6 +91,7 @@ class Admission:
     """Result of :func:`admit`.
 
     decisions: request_id, decision, booking_id (one row per distinct request).
+    won: the accepted requests with the names of their room and members, written once when asked for.
     bookings / members: the rows to append to booking and booking_member.
     rejects: request_id, reason for refused requests.
     rounds: number of passes used to settle the order-dependent rules.
@@ -99,13 +100,36 @@ class Admission:
     """
 
     decisions: DataFrame
-    bookings: DataFrame
-    members: DataFrame
     rejects: DataFrame
     rounds: int
     undecided: list[int]
     ready: Prepared
 
+    @cached_property
+    def won(self) -> DataFrame:
+        accepted = self.decisions.filter(F.col("decision") == "accepted")
+        asked = self.ready.requests.filter(F.col("stateless_reason").isNull())
+        return _cut(with_names(accepted.join(asked, "request_id"), self.ready))
+
+    @property
+    def bookings(self) -> DataFrame:
+        return stored_rows(self.won)[0]
+
+    @property
+    def members(self) -> DataFrame:
+        return stored_rows(self.won)[1]
+
+    def by_week(self) -> DataFrame:
+        """Every decision with its ISO week and, if accepted, what its booking and members need."""
+        rows = with_names(self.decisions.join(self.ready.requests, "request_id"), self.ready)
+        details = ("received_at", "room", "building", "day", "slot_id", "status", "members")
+        return rows.select(
+            iso_week("day").alias("week"),
+            "request_id",
+            "decision",
+            *[F.when(F.col("decision") == "accepted", F.col(c)).alias(c) for c in details],
+        )
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize once into the shared checkpoint folder and cut the lineage."""
@@ -118,11 +142,12 @@ def person_number(person_id: str) -> Column:
     return digits.try_cast("int")
 
 
-def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
+def stateless_reasons(t: Tables, req: DataFrame, named: DataFrame) -> DataFrame:
     """Add ``stateless_reason``: the first failing stateless rule, null for a candidate.
 
     Each distinct member is looked up once for all rules about people, and only those that
-    break one are gathered by request.
+    break one are gathered by request. Members come from ``named``, the same requests, which may
+    repeat: ``req`` is dealt by request already and is not shuffled again.
     """
     early = (
         F.when(F.col("people").isNull(), F.lit("invalid_members"))
@@ -130,7 +155,7 @@ def stateless_reasons(t: Tables, req: DataFrame) -> DataFrame:
         .when(~F.col("slot_found"), F.lit("slot_not_found"))
         .when(F.col("status").isNull(), F.lit("invalid_status"))
     )
-    named = req.filter(early.isNull()).select(
+    named = named.filter(early.isNull()).select(
         "request_id",
         "room_type",
         F.when(F.col("status") == "active", F.col("day")).alias("active_day"),
@@ -172,20 +197,24 @@ def prepare(t: Tables) -> Prepared:
     """Judge the rules that no policy changes, and number rooms and people for the passes."""
     places = _cut(t.room.select("room", "building").distinct().withColumn("place", F.monotonically_increasing_id()))
     named = places.withColumnsRenamed({"room": "stored_room", "building": "stored_building"})
-    parsed = parsed_requests(t, extra=["received_at"]).join(named, ["stored_room", "stored_building"], "left").select(
-        "request_id",
-        "received_at",
-        "day",
-        "slot_id",
-        "slot_found",
-        "slot_seconds",
-        "place",
-        "capacity",
-        "room_type",
-        "status",
-        F.transform("members", lambda m: F.concat(F.lit("1"), m).cast("int")).alias("people"),
-    )
-    requests = _cut(stateless_reasons(t, _cut(parsed)))
+
+    def numbered(repeats: bool) -> DataFrame:
+        parsed = parsed_requests(t, extra=["received_at"], repeats=repeats)
+        return parsed.join(named, ["stored_room", "stored_building"], "left").select(
+            "request_id",
+            "received_at",
+            "day",
+            "slot_id",
+            "slot_found",
+            "slot_seconds",
+            "place",
+            "capacity",
+            "room_type",
+            "status",
+            F.transform("members", lambda m: F.concat(F.lit("1"), m).cast("int")).alias("people"),
+        )
+
+    requests = _cut(stateless_reasons(t, numbered(repeats=False), numbered(repeats=True)))
     cand = requests.filter(F.col("stateless_reason").isNull())
     skey = ["place", "day", "slot_id"]
     held = t.booking.join(places, ["room", "building"]).select(*skey).distinct().withColumn("held", F.lit(True))
@@ -203,7 +232,7 @@ def prepare(t: Tables) -> Prepared:
     booked = (
         t.booking.filter(occupying("status"))
         .withColumn("week", iso_week("day"))
-        .join(weeks, "week", "left_semi")
+        .join(F.broadcast(weeks), "week", "left_semi")
         .join(open_places, ["room", "building"])
         .join(F.broadcast(slot_seconds(t).select("slot_id", "seconds")), "slot_id", "left")
         .select(
@@ -449,16 +478,10 @@ def admit(
             F.when(F.col("state") == "A", F.col("booking_id")).alias("booking_id"),
         )
     )
-    # Names come back only after the join, so that it shuffles numbers.
-    won = decisions.filter(F.col("decision") == "accepted").join(ready.requests, "request_id")
-    won = won.join(ready.places, "place").withColumn(
-        "members", F.transform("people", lambda p: F.substring(p.cast("string"), F.lit(2), F.lit(8)))
-    )
-    bookings, new_members = stored_rows(won)
     rejects = decisions.filter(F.col("decision") != "accepted").select(
         "request_id", F.col("decision").alias("reason")
     )
-    return Admission(decisions, bookings, new_members, rejects, rounds, trace, ready)
+    return Admission(decisions, rejects, rounds, trace, ready)
 
 
 def settle_chains(events: DataFrame, most: int) -> DataFrame:
@@ -500,47 +523,34 @@ def settle_chains(events: DataFrame, most: int) -> DataFrame:
     )
 
 
-def accepted_rows(decisions: DataFrame, cand: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """booking and booking_member rows of accepted requests.
+def with_names(rows: DataFrame, ready: Prepared) -> DataFrame:
+    """Add the names that the numbers of ``place`` and ``people`` stand for, after rows are joined."""
+    members = F.transform("people", lambda p: F.substring(p.cast("string"), F.lit(2), F.lit(8)))
+    return rows.join(ready.places, "place", "left").withColumn("members", members)
 
-    ``cand`` carries request_id, received_at, room, building (stored names), day,
-    slot_id, status (normalized) and members.
-    """
-    return stored_rows(decisions.filter(F.col("decision") == "accepted").join(cand, "request_id"))
 
+def stored_rows(won: DataFrame, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """booking and booking_member rows of accepted requests that have their booking_id.
 
-def stored_rows(won: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """booking and booking_member rows of accepted requests that have their booking_id."""
+    Members also get the columns ``extra`` of their request.
+    """
     bookings = won.select("booking_id", "room", "building", "day", "slot_id", "status")
     new_members = won.select(
         F.explode("members").alias("person_id"),
         "booking_id",
         F.col("received_at").alias("requested_at"),
         F.lit(False).alias("attended"),
+        *extra,
     )
     return bookings, new_members
 
 
-def candidate_details(t: Tables) -> DataFrame:
-    """Request details needed to write accepted bookings (see :func:`accepted_rows`)."""
-    return parsed_requests(t, extra=["received_at"]).select(
-        "request_id",
-        "received_at",
-        F.col("stored_room").alias("room"),
-        F.col("stored_building").alias("building"),
-        "day",
-        "slot_id",
-        "status",
-        "members",
-    )
-
-
 def rank_accepted(spark: SparkSession, accepted: DataFrame, booking: DataFrame) -> DataFrame:
-    """booking_id = max stored booking_id + rank of request_id among accepted requests.
+    """Add booking_id = max stored booking_id + rank of request_id among accepted requests.
 
     Ranks come from range-partition offsets (see :func:`number_rows`), so no single
     task sees every accepted request.
     """
     top = booking.agg(F.max("booking_id")).first()[0] or 0
-    ranked = number_rows(accepted.select("request_id"), "request_id", "_rank")
-    return ranked.select("request_id", (F.lit(top) + F.col("_rank")).cast("long").alias("booking_id"))
+    ranked = number_rows(accepted, "request_id", "_rank")
+    return ranked.withColumn("booking_id", (F.lit(top) + F.col("_rank")).cast("long")).drop("_rank")

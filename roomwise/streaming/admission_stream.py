@@ -6,7 +6,8 @@ of the weeks it touches. Each batch:
 
 1. stores its rows under its batch id;
 2. decides again every request received so far for the touched weeks, against the
-   stored tables, and overwrites those week partitions of the decision table;
+   stored tables, and overwrites those week partitions of the decision table, which also
+   holds what the bookings and members of accepted requests need;
 3. numbers the accepted requests in request_id order and publishes a new version
    of booking, booking_member, the decisions and the rejects.
 
@@ -24,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomwise.functions import iso_week
 from roomwise.model import schema_of
-from roomwise.plans.admission import accepted_rows, admit, candidate_details, rank_accepted
+from roomwise.plans.admission import admit, rank_accepted, stored_rows
 from roomwise.session import configure
 from roomwise.sources import load_tables, new_run_dir, publish_snapshot
+from roomwise.sources.snapshot import materialize
 from roomwise.streaming.common import feed, overwrite_partitions, run, store_batch
 
 
@@ -56,30 +58,23 @@ def admit_bookings_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, state_dir, batch_id)
         weeks = batch.select(iso_week("day").alias("week")).distinct()
+        # A calendar has few weeks, which Spark can't tell from a micro-batch.
         reqs = (
             _received(spark, state_dir)
             .withColumn("week", iso_week("day"))
-            .join(weeks, "week", "left_semi")
+            .join(F.broadcast(weeks), "week", "left_semi")
             .drop("week")
         )
-        result = admit(t.with_(booking_request=reqs))
-        weeks_of = reqs.select("request_id", iso_week("day").alias("week")).dropDuplicates(["request_id"])
-        decided = result.decisions.join(weeks_of, "request_id").select("week", "request_id", "decision")
-        overwrite_partitions(decided, decided_path, "week")
+        overwrite_partitions(admit(t.with_(booking_request=reqs)).by_week(), decided_path, "week")
         publish(batch_id)
 
     def publish(batch_id: int) -> None:
-        decided = spark.read.parquet(decided_path).select("request_id", "decision")
-        accepted = decided.filter(F.col("decision") == "accepted").select("request_id")
-        ids = rank_accepted(spark, accepted, t.booking)
-        decisions = decided.join(ids, "request_id", "left").select(
-            "request_id",
-            "decision",
-            F.when(F.col("decision") == "accepted", F.col("booking_id")).alias("booking_id"),
-        )
-        won = _received(spark, state_dir).join(accepted, "request_id", "left_semi")
-        details = candidate_details(t.with_(booking_request=won))
-        bookings, new_members = accepted_rows(decisions, details)
+        decided = spark.read.parquet(decided_path).drop("week")
+        accepted = F.col("decision") == "accepted"
+        won = materialize(rank_accepted(spark, decided.filter(accepted), t.booking), "accepted")
+        refused = decided.filter(~accepted).select("request_id", "decision")
+        decisions = won.select("request_id", "decision", "booking_id").unionByName(refused, allowMissingColumns=True)
+        bookings, new_members = stored_rows(won)
         version = os.path.join(state_dir, "published", f"v={batch_id}")
         publish_snapshot(
             spark,
@@ -87,9 +82,7 @@ def admit_bookings_stream(
                 "decisions": decisions,
                 "booking": t.booking.unionByName(bookings),
                 "booking_member": t.booking_member.unionByName(new_members),
-                "rejects": decisions.filter(F.col("decision") != "accepted").select(
-                    "request_id", F.col("decision").alias("reason")
-                ),
+                "rejects": refused.withColumnRenamed("decision", "reason"),
             },
             version,
             overwrite=True,

@@ -19,7 +19,7 @@ def feed(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def store_batch(batch: DataFrame, state_dir: str, batch_id: int) -> None:
     """Keep a micro-batch under its id; a retry rewrites the same folder."""
-    batch.write.mode("overwrite").parquet(os.path.join(state_dir, "received", f"batch_id={batch_id}"))
+    batch.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(state_dir, "received", f"batch_id={batch_id}"))
 
 
 def received(spark: SparkSession, state_dir: str, name: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Physical plans: filters and columns reach the scan; fixed catalogues are broadcast."""
 
+import datetime as dt
+
 from conftest import data_dir
 from roomwise.operators import checks, lookups, reports
 from roomwise.operators.common import spread
 from roomwise.plans import updates
+from roomwise.plans.admission import Admission, Prepared
 from roomwise.sources import load_tables
 
 
@@ -55,3 +58,24 @@ def test_requests_are_dealt_before_they_are_sorted(spark):
     dealt = text[text.rindex("hashpartitioning(request_id"):]
     below = dealt[:dealt.index("Scan")]
     assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_accepted_requests_are_joined_once(spark):
+    """Bookings and members both come from one stored table of accepted requests."""
+    day, sent = dt.date(2030, 1, 11), dt.datetime(2030, 1, 1)
+    asked = [(1, sent, day, 2, 7, "active", [112345678], None), (2, sent, day, 2, 7, "active", [112345679], None)]
+    requests = spark.createDataFrame(
+        asked,
+        "request_id long, received_at timestamp, day date, slot_id int, place long, status string, "
+        "people array<int>, stateless_reason string",
+    )
+    places = spark.createDataFrame([(7, "A", "North")], "place long, room string, building string")
+    decisions = spark.createDataFrame(
+        [(1, "accepted", 9), (2, "slot_taken", None)], "request_id long, decision string, booking_id long"
+    )
+    done = Admission(decisions, decisions, 1, [], Prepared(requests, places, requests, requests))
+    assert [tuple(r) for r in done.bookings.collect()] == [(9, "A", "North", day, 2, "active")]
+    assert [tuple(r) for r in done.members.collect()] == [("12345678", 9, sent, False)]
+    assert "Join" not in plan(done.bookings) + plan(done.members)
+    kept = {r.request_id: (r.decision, r.room, r.members) for r in done.by_week().collect()}
+    assert kept == {1: ("accepted", "A", ["12345678"]), 2: ("slot_taken", None, None)}
