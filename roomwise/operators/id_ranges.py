@@ -17,7 +17,9 @@ def merge_ids(ranges: DataFrame, span: int = SPAN) -> DataFrame:
     A range that ends where a block of ``span`` ids does isn't joined with the next. No given range
     may reach over a block's end; single ids and earlier results don't.
     """
-    rows = ranges.select("first", "last", F.floor(F.col("first") / span).alias("block")).dropna().distinct()
+    rows = ranges.select("first", "last", F.floor(F.col("first") / span).alias("block")).dropna()
+    # Dealt by block at once, so that rows are shuffled once for all steps.
+    rows = rows.repartition("block").distinct()
     order = Window.partitionBy("block").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     apart = F.coalesce(F.max("last").over(order) + 1 < F.col("first"), F.lit(True)).cast("int")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)

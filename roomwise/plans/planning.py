@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomwise.model import Policy, Tables
 from roomwise.operators.id_ranges import ids_within, merge_ids
-from roomwise.plans.admission import SLOT_KEY, Admission, admit, prepare
+from roomwise.plans.admission import SLOT_KEY, Admission, admit, prepare, stored_rows
 from roomwise.plans.updates import apply_booking_updates
 from roomwise.sources.snapshot import Publication, manifest, materialize, month_of, new_run_dir, read_snapshot
 
@@ -95,7 +95,7 @@ def nightly_run(
         if previous:
             before = read_snapshot(spark, previous, name)
             done = ids_within(rows.select(key), before)
-            t = t.with_(**{feed: rows.join(done, key, "left_anti").select(rows.columns)})
+            t = t.with_(**{feed: materialize(rows.join(done, key, "left_anti").select(rows.columns), "waiting")})
             ranges = ranges.union(before)
         handled[name] = merge_ids(ranges)
 
@@ -116,13 +116,13 @@ def nightly_run(
         rest = stored(kept)
         state = {name: new[name].unionByName(rest[name]) for name in STATE}
     admitted = admit(t.with_(**state))
-    accepted = materialize(admitted.bookings, "accepted")
+    accepted, seated = stored_rows(admitted.won.withColumn("month", month_of(F.col("day"))), "month")
     filled = months_in(accepted) if previous else set()
     if previous:
         late = stored(filled - touched)
         new = {name: new[name].unionByName(late[name]) for name in STATE}
     booking = new["booking"].unionByName(accepted)
-    members = by_month(booking, new["booking_member"].unionByName(admitted.members))
+    members = by_month(booking, new["booking_member"]).unionByName(seated)
     changed = touched | filled
     out = Publication(spark, target or new_run_dir(spark, "nightly_run"))
     out.add_months("booking", booking.withColumn("month", month_of(F.col("day"))), previous, changed)

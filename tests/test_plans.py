@@ -5,6 +5,7 @@ import datetime as dt
 from conftest import data_dir
 from roomwise.operators import checks, lookups, reports
 from roomwise.operators.common import spread
+from roomwise.operators.id_ranges import merge_ids
 from roomwise.plans import updates
 from roomwise.plans.admission import Admission, Prepared
 from roomwise.sources import load_tables
@@ -79,3 +80,8 @@ def test_accepted_requests_are_joined_once(spark):
     assert "Join" not in plan(done.bookings) + plan(done.members)
     kept = {r.request_id: (r.decision, r.room, r.members) for r in done.by_week().collect()}
     assert kept == {1: ("accepted", "A", ["12345678"]), 2: ("slot_taken", None, None)}
+
+
+def test_ids_are_shuffled_once_to_merge_them(spark):
+    ranges = spark.range(100).selectExpr("id AS first", "id AS last")
+    assert plan(merge_ids(ranges)).count("Exchange") == 1
